@@ -68,3 +68,20 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{scratch_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when sent to Python workers.
+
+    Lets the jobs' pandas functions run on executors where this package is
+    not installed; an installed package works the same way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
