@@ -23,8 +23,15 @@ _OFF = "_part_offset"
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
-    """Add a 1-based position column following ``order`` (which must be total)."""
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
+                  bounded: bool = False) -> DataFrame:
+    """Add a 1-based position column following ``order`` (which must be total).
+
+    ``bounded`` is for inputs whose size is fixed by construction, such as
+    one row per category: they are numbered with one small window instead.
+    """
+    if bounded:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     scratch_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = (ordered.withColumn(_ROW, F.monotonically_increasing_id())

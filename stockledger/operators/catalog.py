@@ -36,9 +36,13 @@ FROM products
 
 
 def list_dimension(dim: DataFrame) -> DataFrame:
-    """Categories or locations by name (Unicode root collation), then id."""
-    return with_position(dim.select("id", "name"),
-                         [collated(F.col("name")), F.col("id")]).select("pos", "id", "name")
+    """Categories or locations by name (Unicode root collation), then id.
+
+    The dimension lists are small fixed-size tables, so they are numbered
+    with one window.
+    """
+    return with_position(dim.select("id", "name"), [collated(F.col("name")), F.col("id")],
+                         bounded=True).select("pos", "id", "name")
 
 
 LIST_CATEGORIES_SQL = """

@@ -71,7 +71,8 @@ def stock_by_category(categories: DataFrame, products: DataFrame) -> DataFrame:
             .select("category_id", "name",
                     F.coalesce("product_count", F.lit(0)).cast("bigint").alias("product_count"),
                     F.coalesce("total_quantity", F.lit(0)).cast("bigint").alias("total_quantity")))
-    return with_position(rows, [collated(F.col("name")), F.col("category_id")]).select(
+    # One row per category: a small fixed-size list, numbered with one window.
+    return with_position(rows, [collated(F.col("name")), F.col("category_id")], bounded=True).select(
         "pos", "category_id", "name", "product_count", "total_quantity")
 
 

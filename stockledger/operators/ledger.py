@@ -83,21 +83,54 @@ LEFT JOIN categories c ON c.id = p.category_id
 """
 
 
+def _contains_term(col: Column, term: str) -> Column:
+    return F.coalesce(F.lower(col).contains(F.lower(F.lit(term))), F.lit(False))
+
+
 def history_search_filter(term: str) -> Column:
     """Literal, case-insensitive substring in product name, category, notes or contact."""
-    needle = F.lower(F.lit(term))
     hit = None
     for c in ("product_name", "category_name", "notes", "contact_person"):
-        cond = F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
+        cond = _contains_term(F.col(c), term)
         hit = cond if hit is None else (hit | cond)
     return hit
 
 
+def _catalogue_names(products: DataFrame, categories: DataFrame) -> DataFrame:
+    prods = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+                            "category_id")
+    cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    return prods.join(cats, "category_id", "left")
+
+
+def matching_entries(history: DataFrame, products: DataFrame, categories: DataFrame,
+                     term: str) -> DataFrame:
+    """history_enriched rows matching a non-blank term, filtered before the big join.
+
+    Products whose name or category matches are found on the catalogue side
+    (a set no larger than the catalogue, usually small enough to broadcast);
+    ledger rows are kept when their product is in that set or their notes or
+    contact match.  Only the surviving rows are joined with the catalogue.
+    """
+    names = _catalogue_names(products, categories)
+    hits = (names.filter(_contains_term(F.col("product_name"), term)
+                         | _contains_term(F.col("category_name"), term))
+            .select(F.col("product_id").alias("_hit_id"), F.lit(True).alias("_hit")))
+    candidates = (history.select(*HISTORY_COLUMNS)
+                  .join(hits, F.col("product_id") == F.col("_hit_id"), "left")
+                  .filter(F.coalesce("_hit", F.lit(False)) | _contains_term(F.col("notes"), term)
+                          | _contains_term(F.col("contact_person"), term))
+                  .drop("_hit_id", "_hit"))
+    return (candidates.join(names, "product_id", "inner")
+            .select(*HISTORY_COLUMNS, "product_name", "category_id", "category_name"))
+
+
 def search_history(history: DataFrame, products: DataFrame, categories: DataFrame,
                    term: str | None = "dock") -> DataFrame:
-    rows = history_enriched(history, products, categories)
-    if not blank_text(term):
-        rows = rows.filter(history_search_filter(term))
+    if blank_text(term):
+        rows = history_enriched(history, products, categories)
+    else:
+        rows = matching_entries(history, products, categories, term)
     return rows.select("id", "product_id", "product_name", "category_name", "action", "notes",
                        "contact_person", "created_at")
 
@@ -131,10 +164,8 @@ def page_history(history: DataFrame, products: DataFrame, categories: DataFrame,
         rows = history.select("id", "product_id", "action", "quantity", "notes",
                               "contact_person", "created_at")
     else:
-        rows = (history_enriched(history, products, categories)
-                .filter(history_search_filter(term))
-                .select("id", "product_id", "action", "quantity", "notes", "contact_person",
-                        "created_at"))
+        rows = matching_entries(history, products, categories, term).select(
+            "id", "product_id", "action", "quantity", "notes", "contact_person", "created_at")
     paged = page(rows, newest_first(), page_no, page_size)
     return paged.select("pos", "id", "product_id", "action", "quantity",
                         F.coalesce(F.col("notes"), F.lit("")).alias("notes"),
