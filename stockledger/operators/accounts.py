@@ -354,3 +354,22 @@ def delete_users(tables: dict[str, DataFrame], doomed: DataFrame) -> tuple[DataF
         F.sum(F.when(F.col("phase") == "before", F.col("n"))).cast("bigint").alias("rows_before"),
         F.sum(F.when(F.col("phase") == "after", F.col("n"))).cast("bigint").alias("rows_after"))
     return counts, after
+
+
+ACCOUNTS_BY_EMAIL_SQL = """
+SELECT id, email,
+       CASE WHEN json_valid(raw_user_meta_data)
+                 AND json_type(raw_user_meta_data, '$.provider') = 'VARCHAR'
+            THEN json_extract_string(raw_user_meta_data, '$.provider') END AS provider,
+       created_at
+FROM users
+WHERE email IN (SELECT email FROM users WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+"""
+
+VISIBLE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, 'shared' AS mode,
+       CASE WHEN (SELECT id FROM users ORDER BY created_at ASC NULLS LAST, id LIMIT 1) IS NULL THEN 0
+            ELSE count(*) END::BIGINT AS visible FROM {t}
+UNION ALL
+SELECT '{t}', 'owner', count(*) FILTER (WHERE user_id = (SELECT id FROM users ORDER BY created_at ASC NULLS LAST, id LIMIT 1))::BIGINT
+FROM {t}""" for t in READABLE_TABLES)

@@ -43,63 +43,62 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     last_seq = None
     for pdf in batches:
         n = len(pdf)
-        pid = pdf["product_id"].to_numpy()
-        kind = pdf["_kind"].to_numpy()
-        seq = pdf["seq"].to_numpy()
-        qty = pdf["quantity"].to_numpy(dtype="float64", na_value=np.nan)
-        opening = pdf["_opening"].to_numpy(dtype="float64", na_value=np.nan)
-        prices = pdf["_price"].to_numpy()
-        no_actor = pdf["_no_actor"].to_numpy()
-        bad_action = pdf["_bad_action"].to_numpy()
-        bad_qty = pdf["_bad_qty"].to_numpy()
-        no_contact = pdf["_no_contact"].to_numpy()
-        is_out = pdf["_is_out"].to_numpy()
-        keep = np.zeros(n, dtype=bool)
-        accepted = np.zeros(n, dtype=bool)
-        reasons = np.empty(n, dtype=object)
-        balances = np.empty(n, dtype=object)
-        row_prices = np.empty(n, dtype=object)
+        pid = pdf["product_id"].tolist()
+        kind = pdf["_kind"].tolist()
+        seq = pdf["seq"].tolist()
+        qty = pdf["quantity"].astype("float64").fillna(0).astype("int64").tolist()
+        opening = pdf["_opening"].astype("float64").fillna(0).astype("int64").tolist()
+        prices = pdf["_price"].tolist()
+        no_actor = pdf["_no_actor"].tolist()
+        bad_action = pdf["_bad_action"].tolist()
+        bad_qty = pdf["_bad_qty"].tolist()
+        no_contact = pdf["_no_contact"].tolist()
+        is_out = pdf["_is_out"].tolist()
+        keep = [False] * n
+        accepted = [False] * n
+        reasons = [None] * n
+        balances = [None] * n
+        row_prices = [None] * n
         for i in range(n):
             p = pid[i]
             if p != current:
                 current, known, balance, price, last_seq = p, False, 0, None, None
             if kind[i] == 0:
-                known = True
-                balance = 0 if np.isnan(opening[i]) else int(opening[i])
-                price = prices[i]
+                known, balance, price = True, opening[i], prices[i]
                 continue
             s = seq[i]
             if s == last_seq:
                 continue
             last_seq = s
             keep[i] = True
-            reason = None
             if no_actor[i]:
-                reason = "missing_actor"
+                reasons[i] = "missing_actor"
             elif not known:
-                reason = "unknown_product"
+                reasons[i] = "unknown_product"
+                continue
             elif bad_action[i]:
-                reason = "invalid_action"
+                reasons[i] = "invalid_action"
             elif bad_qty[i]:
-                reason = "invalid_quantity"
+                reasons[i] = "invalid_quantity"
             elif is_out[i] and qty[i] > balance:
-                reason = "insufficient_stock"
+                reasons[i] = "insufficient_stock"
             elif no_contact[i]:
-                reason = "missing_contact"
+                reasons[i] = "missing_contact"
             else:
-                balance = balance - int(qty[i]) if is_out[i] else balance + int(qty[i])
+                balance = balance - qty[i] if is_out[i] else balance + qty[i]
                 accepted[i] = True
-            reasons[i] = reason
-            balances[i] = balance if known else None
-            row_prices[i] = price if known else None
-        if not keep.any():
+            if known:
+                balances[i] = balance
+                row_prices[i] = price
+        mask = np.array(keep, dtype=bool)
+        if not mask.any():
             continue
-        out = pdf.loc[keep, ["seq", "product_id", "action"]].copy()
-        out["quantity"] = pdf.loc[keep, "quantity"].astype("float64").astype("Int32")
-        out["accepted"] = accepted[keep]
-        out["reason"] = reasons[keep]
-        out["balance_after"] = pd.array(balances[keep], dtype="Int64")
-        out["catalogue_price"] = row_prices[keep]
+        out = pdf.loc[mask, ["seq", "product_id", "action"]].copy()
+        out["quantity"] = pdf.loc[mask, "quantity"].astype("float64").astype("Int32")
+        out["accepted"] = np.array(accepted, dtype=bool)[mask]
+        out["reason"] = np.array(reasons, dtype=object)[mask]
+        out["balance_after"] = pd.array(np.array(balances, dtype=object)[mask], dtype="Int64")
+        out["catalogue_price"] = np.array(row_prices, dtype=object)[mask]
         yield out
 
 
