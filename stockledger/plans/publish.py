@@ -31,33 +31,77 @@ def _numbered_ledger_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def apply_adjustments(spark: SparkSession, folder: str, out: str,
-                      as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+                      as_of: dt.datetime = DEFAULT_AS_OF, only_action: str | None = None) -> str:
     """Judge a request batch and publish verdicts, refusals, products and ledger rows.
 
     Outputs under ``out``: verdicts, refused, products (new table), ledger
     (the history laid out by month, with the accepted requests appended).
+    ``only_action`` restricts the batch to ``stock_in`` or ``stock_out``
+    requests (receiving or issuing alone).
     """
     s = store(spark, folder)
+    requests = s.adjustments
+    moves = stock.MOVES
+    if only_action:
+        requests = requests.filter(F.col("action") == only_action)
+        moves = (only_action,)
     verdicts_path = f"{out}/verdicts"
-    writers.write_table(stock.judge_in_order(s.adjustments, s.products), verdicts_path)
+    writers.write_table(stock.judge_in_order(requests, s.products, moves), verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
     writers.write_table(verdicts.filter("NOT accepted").join(
-        stock.distinct_requests(s.adjustments).drop("product_id", "action", "quantity"), "seq"),
+        stock.distinct_requests(requests).drop("product_id", "action", "quantity"), "seq"),
         f"{out}/refused")
     writers.write_table(stock.products_after(verdicts, s.products, as_of), f"{out}/products")
     writers.write_ledger(s.history, f"{out}/ledger")
-    new_rows = _numbered_ledger_rows(stock.request_ledger_rows(verdicts, s.adjustments), s.history)
+    new_rows = _numbered_ledger_rows(stock.request_ledger_rows(verdicts, requests), s.history)
     writers.append_ledger(new_rows, f"{out}/ledger")
     return verdicts_path
 
 
-def import_products(spark: SparkSession, folder: str, out: str) -> str:
-    """Import every upload; publish products, opening ledger rows, issues and summaries."""
+def write_tables(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """Persist the batch's new products table and the month-laid-out ledger with its new rows."""
+    apply_adjustments(spark, folder, out, as_of)
+    return f"{out}/ledger"
+
+
+def stock_in(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """Receive stock: raise quantities by accepted receipts and log them."""
+    return apply_adjustments(spark, folder, out, as_of, only_action="stock_in")
+
+
+def stock_out(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """Issue stock: lower quantities by the issues the evolving balance allows and log them."""
+    return apply_adjustments(spark, folder, out, as_of, only_action="stock_out")
+
+
+def append_history(spark: SparkSession, folder: str, out: str) -> str:
+    """Append checked incoming entries to the ledger and write the refused ones with reasons."""
     s = store(spark, folder)
     judged_path = f"{out}/judged"
-    writers.write_table(exchange.judged_import(s.import_files, s.categories, s.locations), judged_path)
+    writers.write_table(stock.append_history(s.adjustments, s.history, s.products, max_of(s.history, "id")),
+                        judged_path)
     judged = spark.read.parquet(judged_path)
-    created = exchange.new_products(judged, exchange.IMPORT_LAYOUT, max_of(s.products, "id"))
+    details = stock.distinct_requests(s.adjustments).drop("product_id", "action", "quantity", "created_at")
+    accepted = judged.filter("accepted").join(details, "seq").select(*HISTORY_COLUMNS)
+    writers.write_ledger(s.history.unionByName(accepted), f"{out}/ledger")
+    writers.write_table(judged.filter("NOT accepted").join(details, "seq"), f"{out}/refused")
+    return judged_path
+
+
+def import_products(spark: SparkSession, folder: str, out: str, export_layout: bool = False) -> str:
+    """Import uploads; publish products, opening ledger rows, issues and summaries.
+
+    With ``export_layout`` only files saved by the export (header starting
+    with Category) are imported, reading their fields in the export layout.
+    """
+    s = store(spark, folder)
+    files, layout = s.import_files, exchange.IMPORT_LAYOUT
+    if export_layout:
+        files, layout = exchange.export_layout_files(files), exchange.EXPORT_LAYOUT
+    judged_path = f"{out}/judged"
+    writers.write_table(exchange.judged_import(files, s.categories, s.locations, layout), judged_path)
+    judged = spark.read.parquet(judged_path)
+    created = exchange.new_products(judged, layout, max_of(s.products, "id"))
     writers.write_table(created.select(*exchange.IMPORTED_PRODUCT_COLUMNS), f"{out}/imported")
     imported = spark.read.parquet(f"{out}/imported")
     new_products = imported.withColumn("updated_at", F.col("created_at")).select(*changes.PRODUCT_COLUMNS)
@@ -66,7 +110,7 @@ def import_products(spark: SparkSession, folder: str, out: str) -> str:
     writers.write_ledger(s.history.unionByName(_numbered_ledger_rows(opening, s.history)), f"{out}/ledger")
     issues = judged.select("file_name", "row_number", F.explode("issues").alias("issue"))
     writers.write_table(issues, f"{out}/issues")
-    writers.write_table(exchange.import_summary(s.import_files, s.categories, s.locations), f"{out}/summary")
+    writers.write_table(exchange.import_summary(files, s.categories, s.locations, layout), f"{out}/summary")
     return f"{out}/imported"
 
 
@@ -146,3 +190,68 @@ def merge_accounts(spark: SparkSession, folder: str, out: str) -> str:
         else:
             writers.write_table(df, f"{out}/{name}")
     return plan_path
+
+
+def create_products(spark: SparkSession, folder: str, out: str, drafts: DataFrame,
+                    as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """Add products from drafts with an opening ledger row each; refused drafts apart."""
+    s = store(spark, folder)
+    judged_path = f"{out}/created"
+    writers.write_table(changes.create_products(drafts, max_of(s.products, "id"), as_of), judged_path)
+    judged = spark.read.parquet(judged_path)
+    new_products = changes.created_products_rows(judged, drafts)
+    writers.write_table(s.products.unionByName(new_products), f"{out}/products")
+    opening = changes.opening_ledger_rows(new_products).withColumn("seq", F.col("product_id"))
+    writers.write_ledger(s.history.unionByName(_numbered_ledger_rows(opening, s.history)), f"{out}/ledger")
+    writers.write_table(judged.filter("NOT accepted").select("seq", "reason"), f"{out}/refused")
+    return judged_path
+
+
+def delete_products(spark: SparkSession, folder: str, out: str, doomed: DataFrame,
+                    actor: str | None, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """Remove products and their ledger entries; tombstones are written apart, not logged."""
+    s = store(spark, folder)
+    ids = doomed.select("id").distinct().join(s.products.select("id"), "id", "left_semi")
+    writers.write_table(changes.products_without(s.products, ids), f"{out}/products")
+    writers.write_ledger(changes.history_without(s.history, ids), f"{out}/ledger")
+    writers.write_table(changes.delete_products(ids, actor, as_of), f"{out}/tombstones")
+    return f"{out}/tombstones"
+
+
+def add_dimension(spark: SparkSession, folder: str, out: str, kind: str, names: DataFrame,
+                  as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """Append typed category (``kind='categories'``) or location names to their table."""
+    s = store(spark, folder)
+    namespace = "category" if kind == "categories" else "location"
+    added = exchange.new_dimension_rows(names, namespace, as_of)
+    writers.write_table(s.table(kind).unionByName(added.select("id", "user_id", "name", "created_at")),
+                        f"{out}/{kind}")
+    return f"{out}/{kind}"
+
+
+def delete_dimension(spark: SparkSession, folder: str, out: str, kind: str, listed: DataFrame,
+                     mode: str = "restrict") -> str:
+    """Delete listed categories or locations; ``restrict`` keeps used ones, ``set_null`` clears products."""
+    s = store(spark, folder)
+    key = "category_id" if kind == "categories" else "location_id"
+    dim, products = changes.tables_after_dimension_delete(s.table(kind), s.products, listed, key, mode)
+    writers.write_table(dim, f"{out}/{kind}")
+    writers.write_table(products, f"{out}/products")
+    writers.write_table(changes.delete_dimension(s.table(kind), s.products, listed, key)
+                        .filter(F.col("mode") == mode), f"{out}/outcome")
+    return f"{out}/outcome"
+
+
+def delete_users(spark: SparkSession, folder: str, out: str, doomed: DataFrame) -> str:
+    """Remove accounts with everything that cascades; write the six new tables and row counts."""
+    s = store(spark, folder)
+    tables = {name: s.table(name) for name in
+              ("users", "user_roles", "categories", "locations", "products", "history")}
+    counts, after = accounts.delete_users(tables, doomed)
+    for name, df in after.items():
+        if name == "history":
+            writers.write_ledger(df, f"{out}/history")
+        else:
+            writers.write_table(df, f"{out}/{name}")
+    writers.write_table(counts, f"{out}/counts")
+    return f"{out}/counts"

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stockledger.operators import catalog, exchange, ledger, stock
+from stockledger.operators import catalog, exchange, stock
 from stockledger.plans import publish, reads
 from stockledger.plans.reads import store
 from stockledger.sources import writers
@@ -149,3 +149,25 @@ def test_no_python_rows_outside_the_guard(spark, sf001):
     for job in (reads.search_history, reads.running_stock_level, reads.dashboard_kpis):
         plan = _plan(job(spark, sf001))
         assert "PythonUDF" not in plan and "MapInPandas" not in plan and "BatchEvalPython" not in plan
+
+
+def test_change_publishers_write_consistent_tables(spark, sf0001, out_dir):
+    s = store(spark, sf0001)
+    drafts = s.product_patches.drop("id")
+    created = spark.read.parquet(publish.create_products(spark, sf0001, f"{out_dir}/create", drafts))
+    products = spark.read.parquet(f"{out_dir}/create/products")
+    assert products.count() == s.products.count() + created.filter("accepted").count()
+    doomed = s.products.filter("quantity <= 0").select("id")
+    publish.delete_products(spark, sf0001, f"{out_dir}/delete", doomed, "u0")
+    left = writers.read_ledger(spark, f"{out_dir}/delete/ledger")
+    assert left.join(doomed.withColumnRenamed("id", "product_id"), "product_id", "left_semi").count() == 0
+    listed = s.categories.limit(3).select("id")
+    publish.delete_dimension(spark, sf0001, f"{out_dir}/cats", "categories", listed, "set_null")
+    cleared = spark.read.parquet(f"{out_dir}/cats/products")
+    assert cleared.join(listed.withColumnRenamed("id", "category_id"), "category_id", "left_semi").count() == 0
+    judged = spark.read.parquet(publish.append_history(spark, sf0001, f"{out_dir}/append"))
+    assert writers.read_ledger(spark, f"{out_dir}/append/ledger").count() == (
+        s.history.count() + judged.filter("accepted").count())
+    publish.stock_in(spark, sf0001, f"{out_dir}/in")
+    raised = spark.read.parquet(f"{out_dir}/in/products").selectExpr("id", "quantity AS q2")
+    assert raised.join(s.products, "id").filter("q2 < quantity").count() == 0
