@@ -261,14 +261,20 @@ FROM change_requests q LEFT JOIN a ON a.user_id = q.user_id
 """
 
 
-def guard_renames(patches: DataFrame, products: DataFrame, user_roles: DataFrame) -> DataFrame:
-    """Refuse renaming patches unless the editor's own role is super_admin."""
+def guard_renames(patches: DataFrame, products: DataFrame, user_roles: DataFrame,
+                  missing_role_passes: bool = False) -> DataFrame:
+    """Refuse renaming patches unless the editor's own role is super_admin.
+
+    An editor without a role row is refused; ``missing_role_passes=True``
+    lets such an editor rename, as the store's database trigger does when its
+    role check comes back NULL.
+    """
     names = products.select("id", F.col("name").alias("_stored"))
     roles = user_roles.select(F.col("user_id"), F.col("role").alias("_role"))
     joined = patches.select("seq", "id", "user_id", "name").join(names, "id", "inner").join(roles, "user_id", "left")
     renames = F.col("name").isNotNull() & ~F.col("name").eqNullSafe(F.col("_stored"))
-    return joined.select("seq", "id", renames.alias("renames"),
-                         (~renames | F.coalesce(F.col("_role") == "super_admin", F.lit(False))).alias("allowed"))
+    super_admin = F.coalesce(F.col("_role") == "super_admin", F.lit(missing_role_passes))
+    return joined.select("seq", "id", renames.alias("renames"), (~renames | super_admin).alias("allowed"))
 
 
 GUARD_RENAMES_SQL = """
