@@ -121,7 +121,9 @@ def export_csv(spark: SparkSession, folder: str, out: str, as_of: dt.datetime =
     if records.limit(1).count() == 0:
         return None
     path = f"{out}/{exchange.export_file_name(as_of)}"
-    writers.write_records(records, path)
+    # The records come from one global sort, header first, so their
+    # partitions are already in record order.
+    writers.write_records(records, path, presorted=True)
     return path
 
 
