@@ -46,16 +46,25 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
             .drop(_ROW, _PART, _OFF))
 
 
+# Beyond this many rows before a page's end, a top-k would keep too many rows
+# per task; deeper pages number the whole order and filter a position range.
+DEEP_PAGE_ROWS = 100_000
+
+
 def page(df: DataFrame, order: Sequence[Column], page_no: int | None, page_size: int,
          name: str = "pos") -> DataFrame:
     """Rows ``page_no * page_size + 1`` to ``(page_no + 1) * page_size`` of the order.
 
-    A NULL or negative page returns every row, numbered.  A page is a top-k
-    with offset, so only ``(page_no + 1) * page_size`` rows per task are kept.
+    A NULL or negative page returns every row, numbered.  A shallow page is a
+    top-k with offset, so only ``(page_no + 1) * page_size`` rows per task are
+    kept; a deep page filters global positions instead.
     """
     if page_no is None or page_no < 0:
         return with_position(df, order, name)
     start = page_no * page_size
+    if start + page_size > DEEP_PAGE_ROWS:
+        numbered = with_position(df, order, name)
+        return numbered.filter((F.col(name) > start) & (F.col(name) <= start + page_size))
     top = df.orderBy(*order).offset(start).limit(page_size)
     # At most page_size rows remain, so a window over them is bounded.
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.lit(start))

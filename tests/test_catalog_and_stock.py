@@ -203,3 +203,19 @@ def test_label_payload_for_priced_receipt(spark):
     assert payload["timestamp"] == "2025-01-01T00:00:00.000000+00:00"
     assert "pricePerUnit" not in got[21][1] and got[21][1]["notes"] == ""
     assert got[22][1]["sku"] == "HX1" and "issuedTo" not in got[22][1]
+
+
+def test_deep_pages_match_shallow_pages(spark, sf001):
+    from stockledger.functions import ordering
+    from stockledger.plans.reads import store
+
+    products = store(spark, sf001).products.select("id", "created_at")
+    order = catalog.newest_first()
+    shallow = {(r.pos, r.id) for r in page(products, order, 5, 40).collect()}
+    saved = ordering.DEEP_PAGE_ROWS
+    try:
+        ordering.DEEP_PAGE_ROWS = 10
+        deep = {(r.pos, r.id) for r in page(products, order, 5, 40).collect()}
+    finally:
+        ordering.DEEP_PAGE_ROWS = saved
+    assert shallow == deep and len(deep) == 40
