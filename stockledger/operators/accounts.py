@@ -232,18 +232,31 @@ FROM user_roles r LEFT JOIN l ON l.user_id = r.user_id
 """
 
 
-def authorize_changes(requests: DataFrame, users: DataFrame, user_roles: DataFrame) -> DataFrame:
-    """Allowed or denied for each requested table access."""
+def authorize_changes(requests: DataFrame, users: DataFrame, user_roles: DataFrame,
+                      mode: str = "shared") -> DataFrame:
+    """Allowed or denied for each requested table access.
+
+    Shared mode (the store's policies): any signed-in actor reads every
+    table; inserts, updates and deletes need admin rights (email-linked), and
+    ledger rows are never updated or deleted.  Owner mode (the documented
+    per-user alternative) limits reads and inserts to rows whose owner is the
+    actor; updates and deletes keep the shared rules.
+    """
     admins = (effective_admins(users, user_roles).filter("is_admin")
               .select(F.col("user_id"), F.lit(True).alias("_admin")))
     joined = requests.join(admins, "user_id", "left")
     actor = F.col("user_id").isNotNull()
     admin = F.coalesce("_admin", F.lit(False))
     table, op = F.col("table_name"), F.col("operation")
-    allowed = (F.when(op == "SELECT", actor & table.isin(*READABLE_TABLES))
+    own_row = actor & F.coalesce(F.col("row_owner") == F.col("user_id"), F.lit(False))
+    read_ok = actor if mode == "shared" else own_row
+    write_ok = admin if mode == "shared" else own_row
+    allowed = (F.when(op == "SELECT", read_ok & table.isin(*READABLE_TABLES))
+               .when(table.isin("products", "categories", "locations", "user_roles") & (op == "INSERT"),
+                     write_ok)
                .when(table.isin("products", "categories", "locations", "user_roles") & op.isin(*WRITE_OPERATIONS),
                      admin)
-               .when((table == "history") & (op == "INSERT"), admin)
+               .when((table == "history") & (op == "INSERT"), write_ok)
                .otherwise(F.lit(False)))
     return joined.select("seq", F.coalesce(allowed, F.lit(False)).alias("allowed"))
 

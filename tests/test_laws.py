@@ -52,3 +52,22 @@ def test_dimensions_are_broadcast(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_owner_mode_limits_reads_and_inserts_to_own_rows(spark):
+    from stockledger.operators import accounts
+
+    users = spark.createDataFrame([("a", "a@x", None, None), ("b", "b@x", None, None)],
+                                  "id string, email string, raw_user_meta_data string, created_at timestamp")
+    roles = spark.createDataFrame([("a", "admin", None, None)],
+                                  "user_id string, role string, created_at timestamp, updated_at timestamp")
+    requests = spark.createDataFrame([
+        (1, "b", "products", "SELECT", "b"), (2, "b", "products", "SELECT", "a"),
+        (3, "b", "products", "INSERT", "b"), (4, "b", "products", "UPDATE", "b"),
+        (5, "a", "products", "UPDATE", "b"), (6, "a", "history", "DELETE", "a"),
+        (7, None, "products", "SELECT", None), (8, "b", "Products", "SELECT", "b")],
+        "seq long, user_id string, table_name string, operation string, row_owner string")
+    shared = {r.seq: r.allowed for r in accounts.authorize_changes(requests, users, roles).collect()}
+    owner = {r.seq: r.allowed for r in accounts.authorize_changes(requests, users, roles, "owner").collect()}
+    assert shared == {1: True, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False}
+    assert owner == {1: True, 2: False, 3: True, 4: False, 5: True, 6: False, 7: False, 8: False}
