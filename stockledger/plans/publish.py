@@ -225,7 +225,7 @@ def add_dimension(spark: SparkSession, folder: str, out: str, kind: str, names:
     """Append typed category (``kind='categories'``) or location names to their table."""
     s = store(spark, folder)
     namespace = "category" if kind == "categories" else "location"
-    added = exchange.new_dimension_rows(names, namespace, as_of)
+    added = exchange.new_dimension_rows(names, namespace, as_of, s.table(kind))
     writers.write_table(s.table(kind).unionByName(added.select("id", "user_id", "name", "created_at")),
                         f"{out}/{kind}")
     return f"{out}/{kind}"
