@@ -115,15 +115,17 @@ def import_products(spark: SparkSession, folder: str, out: str, export_layout: b
 
 
 def export_csv(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str | None:
-    """Write the catalogue export under its dated name; nothing when there are no products."""
+    """Write the catalogue export under its dated name; nothing when there are no products.
+
+    The dated name is a folder of part files in record order; concatenated in
+    name order they give the header and one line per product.
+    """
     s = store(spark, folder)
-    records = exchange.csv_export(s.products, s.categories, s.locations)
-    if records.limit(1).count() == 0:
+    lines = exchange.export_lines(s.products, s.categories, s.locations)
+    if lines is None:
         return None
     path = f"{out}/{exchange.export_file_name(as_of)}"
-    # The records come from one global sort, header first, so their
-    # partitions are already in record order.
-    writers.write_records(records, path, presorted=True)
+    writers.write_lines(lines, path)
     return path
 
 

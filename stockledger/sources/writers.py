@@ -47,15 +47,6 @@ def read_ledger(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY.fieldNames())
 
 
-def write_records(records: DataFrame, path: str, presorted: bool = False) -> None:
-    """Write text records in ``record_no`` order as ordered part files.
-
-    Part files are numbered in record order, so concatenating them in name
-    order gives the records one per line.  ``presorted`` says the partitions
-    already follow record order (as after a global sort), which saves a
-    second range shuffle.
-    """
-    if not presorted:
-        records = records.repartitionByRange("record_no")
-    (records.sortWithinPartitions("record_no")
-     .select("record").write.mode("errorifexists").option("lineSep", "\n").text(path))
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a one-column DataFrame of text lines whose partitions are already in order."""
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
