@@ -265,7 +265,9 @@ walk AS (
                        WHEN k.action NOT IN ({moves}) THEN 'invalid_action'
                        WHEN k.quantity IS NULL OR k.quantity <= 0 THEN 'invalid_quantity'
                        WHEN k.action = 'stock_out' AND k.quantity > w.bal THEN 'insufficient_stock'
-                       WHEN k.contact_person IS NULL OR {blank} THEN 'missing_contact' END AS reason) s)
+                       WHEN k.contact_person IS NULL OR {blank} THEN 'missing_contact'
+                       WHEN k.action = 'stock_in' AND w.bal + k.quantity > 2147483647
+                         THEN 'quantity_overflow' END AS reason) s)
 SELECT w.seq, w.product_id, k.action, k.quantity, w.reason IS NULL AS accepted, w.reason,
        w.bal AS balance_after, k.user_id, k.notes, k.contact_person, k.date
 FROM walk w JOIN k ON k.seq = w.seq

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import is_blank
-from ..operators.fold import MOVES
+from ..operators.fold import MAX_STOCK, MOVES
 from ..operators.stock import STOCK_ADDED, STOCK_REMOVED
 from ..session import ship_by_value
 from ..sources.tables import ADJUSTMENTS
@@ -66,6 +66,8 @@ def _judge_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
             reason = "insufficient_stock"
         elif r.no_contact:
             reason = "missing_contact"
+        elif r.action == "stock_in" and balance + q > MAX_STOCK:
+            reason = "quantity_overflow"
         else:
             balance = balance - q if r.action == "stock_out" else balance + q
         accepted = reason is None

@@ -115,6 +115,8 @@ def brute_force_guard(opening: dict[int, int], rows):
             reason = "insufficient_stock"
         elif contact is None or contact.strip() == "":
             reason = "missing_contact"
+        elif action == "stock_in" and balance[pid] + qty > 2_147_483_647:
+            reason = "quantity_overflow"
         else:
             reason = None
             balance[pid] += qty if action == "stock_in" else -qty
@@ -125,7 +127,8 @@ def brute_force_guard(opening: dict[int, int], rows):
 request_rows = st.lists(st.tuples(
     st.integers(1, 40), st.sampled_from(["u1", "u2", None]), st.integers(1, 5),
     st.sampled_from(["stock_in", "stock_out", "stock_out", "transfer"]),
-    st.one_of(st.none(), st.integers(-2, 12)), st.sampled_from(["Dock", "", None, "  "])), max_size=40)
+    st.one_of(st.none(), st.integers(-2, 12), st.just(2_000_000_000)),
+    st.sampled_from(["Dock", "", None, "  "])), max_size=40)
 
 
 @settings(max_examples=25, deadline=None)

@@ -92,7 +92,7 @@ FEED = [
     [(1, "u1", 1, "stock_out", 4, "Dock"), (2, "u1", 2, "stock_out", 1, "Dock"), (3, "u1", 1, "stock_in", 2, " ")],
     [(3, "u1", 1, "stock_in", 2, " "), (4, None, 1, "stock_in", 2, "Dock"), (5, "u1", 9, "stock_in", 2, "Dock")],
     [(6, "u1", 1, "stock_out", 8, "Dock"), (7, "u1", 1, "stock_out", 6, "Dock"), (8, "u1", 2, "stock_in", 3, "Dock"),
-     (8, "u1", 2, "stock_in", 3, "Dock")],
+     (8, "u1", 2, "stock_in", 3, "Dock"), (9, "u1", 2, "stock_in", 2147483645, "Dock")],
 ]
 
 
@@ -106,7 +106,8 @@ def test_stream_equals_batch_across_restarts(spark, out_dir):
     batch_input = _requests(spark, [r for part in FEED for r in part])
     batch = sorted(tuple(r) for r in stock.apply_adjustments(batch_input, products).collect())
     assert streamed == batch
-    assert len(streamed) == 8
+    assert len(streamed) == 9
+    assert [r[5] for r in streamed if r[0] == 9] == ["quantity_overflow"]
     ledger_rows = spark.read.parquet(f"{out}/ledger")
     assert ledger_rows.count() == sum(1 for r in streamed if r[4])
 
