@@ -12,8 +12,8 @@ MONEY_SUM = "decimal(31,2)"
 
 
 def stock_value(quantity: Column, price: Column) -> Column:
-    """quantity x price as an exact decimal."""
-    return quantity.cast("decimal(10,0)") * price
+    """quantity x price as an exact decimal (quantity may be a 64-bit stock)."""
+    return quantity.cast("decimal(19,0)") * price
 
 
 def total_value(products: DataFrame) -> DataFrame:
