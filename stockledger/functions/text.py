@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # One character of the JavaScript white-space set, as a Java regex class.
 WS_CLASS = r"[\s\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
-_TRIM_RE = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 _BLANK_RE = rf"^{WS_CLASS}*$"
 
 # The same set for checking Python-side parameters.
@@ -28,7 +27,7 @@ CURRENCY = "₹"
 
 def js_trim(col: Column) -> Column:
     """Strip leading and trailing white space as the client's trim does."""
-    return F.regexp_replace(col, _TRIM_RE, "")
+    return F.btrim(col, F.lit(_PY_WS))
 
 
 def is_blank(col: Column) -> Column:
