@@ -247,7 +247,7 @@ def _walk_sql(where: str, moves: str) -> str:
     return f"""
 WITH RECURSIVE r AS (SELECT DISTINCT * FROM adjustments WHERE {where}),
 k AS (
-  SELECT r.*, p.quantity AS opening, p.id IS NOT NULL AS known,
+  SELECT r.*, p.quantity AS opening, p.price AS catalogue_price, p.id IS NOT NULL AS known,
          row_number() OVER (PARTITION BY r.product_id ORDER BY r.seq) AS rn
   FROM r LEFT JOIN products p ON p.id = r.product_id),
 walk AS (
@@ -269,7 +269,8 @@ walk AS (
                        WHEN k.action = 'stock_in' AND w.bal + k.quantity > 2147483647
                          THEN 'quantity_overflow' END AS reason) s)
 SELECT w.seq, w.product_id, k.action, k.quantity, w.reason IS NULL AS accepted, w.reason,
-       w.bal AS balance_after, k.user_id, k.notes, k.contact_person, k.date
+       w.bal AS balance_after, k.user_id, k.notes, k.contact_person, k.date, k.price_per_unit,
+       k.catalogue_price, k.created_at
 FROM walk w JOIN k ON k.seq = w.seq
 WHERE w.rn > 0
 """
@@ -300,3 +301,18 @@ SELECT p.id AS product_id, p.name, coalesce(f.final_quantity, p.quantity)::BIGIN
 FROM products p LEFT JOIN f ON f.product_id = p.id
 WHERE coalesce(f.final_quantity, p.quantity) <= p.min_stock
 """
+
+WRITE_TABLES_SQL = f"""
+WITH v AS ({_walk_sql("TRUE", "'stock_in', 'stock_out'")})
+SELECT id, user_id, product_id, action, quantity, notes, contact_person, price_per_unit, date, created_at
+FROM history
+UNION ALL
+SELECT (SELECT max(id) FROM history) + row_number() OVER (ORDER BY seq) AS id, user_id, product_id, action,
+       quantity,
+       CASE WHEN notes IS NULL OR notes = '' THEN
+         CASE WHEN action = 'stock_in' THEN 'Stock added' ELSE 'Stock removed' END ELSE notes END AS notes,
+       contact_person,
+       CASE WHEN action = 'stock_in' THEN coalesce(price_per_unit, catalogue_price) END AS price_per_unit,
+       date, created_at
+FROM v WHERE accepted
+"""
