@@ -378,3 +378,32 @@ UNION ALL
 SELECT 'history', count(*)::BIGINT, ceil(count(*) / 50)::BIGINT, 1::BIGINT, least(50, count(*))::BIGINT
 FROM history
 """
+
+
+LABEL_PAYLOADS_SQL = """
+WITH h AS (
+  SELECT h.*, coalesce(p.name, 'Unknown Product') AS product_name,
+         CASE WHEN p.sku IS NULL OR p.sku = '' THEN 'N/A' ELSE p.sku END AS shown_sku,
+         h.contact_person IS NOT NULL AND h.contact_person <> '' AS has_contact,
+         h.action = 'stock_in' AND h.price_per_unit IS NOT NULL AND h.price_per_unit <> 0 AS priced
+  FROM history h LEFT JOIN products p ON p.id = h.product_id
+  WHERE h.action IN ('stock_in', 'created'))
+SELECT id, 'qr-' || action || '-' || id || '.png' AS label_name,
+       '{"transactionId":' || id
+       || ',"action":' || CAST(to_json(action) AS VARCHAR)
+       || ',"product":' || CAST(to_json(product_name) AS VARCHAR)
+       || ',"sku":' || CAST(to_json(shown_sku) AS VARCHAR)
+       || coalesce(',"quantity":' || quantity, '')
+       || coalesce(',"date":"' || strftime(timezone('UTC', coalesce(date, created_at)), '%Y-%m-%d') || '"', '')
+       || coalesce(',"timestamp":"' || strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00"', '')
+       || CASE WHEN has_contact AND action = 'stock_in'
+               THEN ',"receivedBy":' || CAST(to_json(contact_person) AS VARCHAR) ELSE '' END
+       || CASE WHEN has_contact AND action = 'created'
+               THEN ',"issuedTo":' || CAST(to_json(contact_person) AS VARCHAR) ELSE '' END
+       || CASE WHEN priced THEN ',"pricePerUnit":' || CAST(price_per_unit AS VARCHAR) ELSE '' END
+       || CASE WHEN priced AND quantity <> 0
+               THEN ',"totalCost":"' || CAST(CAST(price_per_unit * quantity AS DECIMAL(21,2)) AS VARCHAR) || '"'
+               ELSE '' END
+       || ',"notes":' || CAST(to_json(coalesce(notes, '')) AS VARCHAR) || '}' AS payload
+FROM h
+"""
