@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from .ordering import with_position
 
 
-def next_ids(df: DataFrame, order: Sequence[Column], above: int, name: str = "id") -> DataFrame:
+def next_ids(df: DataFrame, order: Sequence[Column], above: int | Column, name: str = "id") -> DataFrame:
     """Number rows ``above + 1, above + 2, ...`` following ``order``.
 
-    Ids are dense, unique and rise with the order; reruns on the same input
-    give the same ids.
+    ``above`` is a number or a scalar column such as :func:`max_of`.  Ids are
+    dense, unique and rise with the order; reruns on the same input give the
+    same ids.
     """
     positioned = with_position(df, order, "_new_pos")
     return positioned.withColumn(name, F.col("_new_pos") + F.lit(above)).drop("_new_pos")
 
 
-def max_of(df: DataFrame, column: str) -> int:
-    """Largest value of an integer column, 0 for an empty table."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
+def max_of(df: DataFrame, column: str) -> Column:
+    """Largest value of an integer column (0 for an empty table), as a scalar subquery."""
+    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
 def uuid_from(*parts: Column, namespace: str) -> Column:

@@ -297,20 +297,23 @@ FROM product_patches pp JOIN products p ON p.id = pp.id LEFT JOIN user_roles r O
 """
 
 
-def oldest_account(users: DataFrame) -> str | None:
-    """Id of the oldest account (created_at ascending, NULL last, then id)."""
-    row = users.orderBy(F.col("created_at").asc_nulls_last(), F.col("id")).select("id").first()
-    return row[0] if row else None
+def oldest_account(users: DataFrame) -> Column:
+    """Id of the oldest account (created_at ascending, NULL last, then id), as a scalar subquery."""
+    return users.orderBy(F.col("created_at").asc_nulls_last(), F.col("id")).select("id").limit(1).scalar()
 
 
-def visible_rows(tables: dict[str, DataFrame], actor: str | None) -> DataFrame:
-    """Rows of each owned table an actor may read, under shared and owner visibility."""
+def visible_rows(tables: dict[str, DataFrame], actor: str | Column | None) -> DataFrame:
+    """Rows of each owned table an actor may read, under shared and owner visibility.
+
+    A NULL actor (nobody signed in) sees nothing in either mode.
+    """
+    who = F.lit(actor).cast("string")
     out = None
     for name in READABLE_TABLES:
         df = tables[name]
-        owner = F.col("user_id") == F.lit(actor) if actor is not None else F.lit(False)
+        owner = F.coalesce(F.col("user_id") == who, F.lit(False))
         counts = df.agg(F.count(F.lit(1)).alias("_all"), F.count_if(owner).alias("_own"))
-        shared_n = F.col("_all") if actor is not None else F.lit(0).cast("bigint")
+        shared_n = F.when(who.isNotNull(), F.col("_all")).otherwise(F.lit(0).cast("bigint"))
         rows = counts.select(
             F.explode(F.array(
                 F.struct(F.lit(name).alias("table_name"), F.lit("shared").alias("mode"),
@@ -323,10 +326,8 @@ def visible_rows(tables: dict[str, DataFrame], actor: str | None) -> DataFrame:
 
 def doomed_recent_users(users: DataFrame, days: int = 30) -> DataFrame:
     """Accounts created at most ``days`` days before the newest account."""
-    newest = users.agg(F.max("created_at")).first()[0]
-    if newest is None:
-        return users.filter(F.lit(False)).select("id")
-    return users.filter(F.col("created_at") >= F.lit(newest) - F.expr(f"INTERVAL {days} DAYS")).select("id")
+    newest = users.agg(F.max("created_at")).scalar()
+    return users.filter(F.col("created_at") >= newest - F.expr(f"INTERVAL {days} DAYS")).select("id")
 
 
 def delete_users(tables: dict[str, DataFrame], doomed: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:

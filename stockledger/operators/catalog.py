@@ -54,8 +54,10 @@ SELECT row_number() OVER (ORDER BY name COLLATE en, id) AS pos, id, name FROM lo
 """
 
 
-def category_filter(category_id: str | None) -> Column:
+def category_filter(category_id: str | Column | None) -> Column:
     """Equality on category id; an empty parameter means no filter."""
+    if isinstance(category_id, Column):
+        return F.col("category_id") == category_id
     if not category_id:
         return F.lit(True)
     return F.col("category_id") == F.lit(category_id)
@@ -81,18 +83,17 @@ def product_filter(term: str | None = None, category_id: str | None = None) -> C
     return category_filter(category_id) & search_filter(term)
 
 
-def filter_by_category(products: DataFrame, category_id: str | None) -> DataFrame:
+def filter_by_category(products: DataFrame, category_id: str | Column | None) -> DataFrame:
     return (products.filter(category_filter(category_id))
             .select("id", "name", "sku", "quantity", "category_id"))
 
 
-def busiest_category(products: DataFrame, categories: DataFrame) -> str | None:
-    """Id of the category with the most products (ties: smallest id)."""
+def busiest_category(products: DataFrame, categories: DataFrame) -> Column:
+    """Id of the category with the most products (ties: smallest id), as a scalar subquery."""
     counts = (products.filter(F.col("category_id").isNotNull())
               .groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
               .join(categories.select(F.col("id").alias("category_id")), "category_id", "left_semi"))
-    row = counts.orderBy(F.col("n").desc(), F.col("category_id")).select("category_id").first()
-    return row[0] if row else None
+    return counts.orderBy(F.col("n").desc(), F.col("category_id")).select("category_id").limit(1).scalar()
 
 
 FILTER_BY_CATEGORY_SQL = """

@@ -33,7 +33,7 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def create_products(drafts: DataFrame, max_product_id: int, as_of: dt.datetime) -> DataFrame:
+def create_products(drafts: DataFrame, max_product_id: int | Column, as_of: dt.datetime) -> DataFrame:
     """Verdict and new product row per draft; ids rise with seq above ``max_product_id``."""
     reason = (F.when(F.col("user_id").isNull(), "missing_actor")
               .when(F.col("name").isNull(), "missing_name")
@@ -167,7 +167,7 @@ FROM products p LEFT JOIN t ON t.id = p.id
 """
 
 
-def delete_products(doomed: DataFrame, actor: str | None, as_of: dt.datetime) -> DataFrame:
+def delete_products(doomed: DataFrame, actor: str | Column | None, as_of: dt.datetime) -> DataFrame:
     """Deletion tombstones for the products in ``doomed`` (column ``id``)."""
     return doomed.select(
         F.col("id").alias("product_id"), F.lit(actor).cast("string").alias("user_id"),

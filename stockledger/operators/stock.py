@@ -192,7 +192,7 @@ def replenishment_after_batch(adjustments: DataFrame, products: DataFrame) -> Da
 
 
 def append_history(adjustments: DataFrame, history: DataFrame, products: DataFrame,
-                   max_history_id: int) -> DataFrame:
+                   max_history_id: int | Column) -> DataFrame:
     """Checked ledger entries; accepted ones get ids above ``max_history_id`` in seq order."""
     req = distinct_requests(adjustments)
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
@@ -225,7 +225,7 @@ FROM j
 """
 
 
-def history_with_new_rows(history: DataFrame, new_rows: DataFrame, max_history_id: int) -> DataFrame:
+def history_with_new_rows(history: DataFrame, new_rows: DataFrame, max_history_id: int | Column) -> DataFrame:
     """The ledger with new rows appended, ids above every existing id in seq order."""
     numbered = next_ids(new_rows, [F.col("seq")], max_history_id)
     cols = ("id", "user_id", "product_id", "action", "quantity", "notes", "contact_person",

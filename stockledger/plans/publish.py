@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import max_of
@@ -212,7 +212,7 @@ def create_products(spark: SparkSession, folder: str, out: str, drafts: DataFram
 
 
 def delete_products(spark: SparkSession, folder: str, out: str, doomed: DataFrame,
-                    actor: str | None, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+                    actor: str | Column | None, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
     """Remove products and their ledger entries; tombstones are written apart, not logged."""
     s = store(spark, folder)
     ids = doomed.select("id").distinct().join(s.products.select("id"), "id", "left_semi")
