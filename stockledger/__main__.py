@@ -56,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         print("jobs:", ", ".join(jobs()))
         print("publish:", ", ".join(sorted(PUBLISHERS)))
         return 0
+    from pyspark.sql import SparkSession
+
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     try:
         if args.command == "publish":
@@ -73,7 +76,8 @@ def main(argv: list[str] | None = None) -> int:
             print(args.out)
         return 0
     finally:
-        spark.stop()
+        if not already_running:
+            spark.stop()
 
 
 if __name__ == "__main__":
