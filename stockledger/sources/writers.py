@@ -1,7 +1,7 @@
 """Writers: publish result tables to new locations.
 
-Jobs never overwrite their inputs: every writer refuses an existing target
-unless the caller asks to replace a folder it owns.  The ledger is laid out
+Jobs never overwrite or delete anything: every writer refuses an existing
+target, except the ledger writer, which only appends new files.  The ledger is laid out
 by month of ``created_at`` and sorted by product inside each month, so scans
 for a product or a period skip most row groups.
 """

@@ -8,9 +8,10 @@ and reasons as the batch job.  A request at or below ``last_seq`` was already
 judged (a repeated delivery) and is skipped, so restarts neither lose nor
 repeat verdicts.  Entry times, which can run backwards, play no part.
 
-Each micro-batch writes its verdicts and its accepted ledger rows under a
-folder named after the batch id, replacing that folder on a replay, so both
-outputs are written exactly once.
+Verdicts go to Spark's Parquet file sink, whose commit log makes every
+micro-batch's rows visible exactly once, also after a replay; nothing is ever
+deleted.  Each verdict row carries the ledger fields, so the accepted rows
+are the ledger rows to append.
 """
 
 from __future__ import annotations
@@ -112,30 +113,26 @@ def read_feed(spark: SparkSession, feed_path: str, files_per_trigger: int | None
     return reader.parquet(feed_path)
 
 
+LEDGER_COLUMNS = ("seq", "user_id", "product_id", "action", "quantity", "notes", "contact_person",
+                  "price_per_unit", "date", "created_at")
+
+
 def start_adjustment_stream(spark: SparkSession, feed_path: str, products: DataFrame, out_path: str,
                             checkpoint_path: str, available_now: bool = True,
                             files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Start judging the feed; verdicts and ledger rows land under ``out_path``."""
+    """Start judging the feed; judged requests land in ``out_path`` (a file sink)."""
     verdicts = judged_stream(read_feed(spark, feed_path, files_per_trigger), products)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one evaluation of the batch.
-        batch.persist()
-        try:
-            batch.select(*VERDICT_COLUMNS).write.mode("overwrite").parquet(
-                f"{out_path}/verdicts/batch={batch_id}")
-            (batch.filter("accepted")
-             .select("seq", "user_id", "product_id", "action", "quantity", "notes", "contact_person",
-                     "price_per_unit", "date", "created_at")
-             .write.mode("overwrite").parquet(f"{out_path}/ledger/batch={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    writer = verdicts.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    writer = (verdicts.writeStream.format("parquet").outputMode("append")
+              .option("path", out_path).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_verdicts(spark: SparkSession, out_path: str) -> DataFrame:
-    """All verdicts written so far by the stream."""
-    return spark.read.parquet(f"{out_path}/verdicts").select(*VERDICT_COLUMNS)
+    """All verdicts committed so far by the stream."""
+    return spark.read.parquet(out_path).select(*VERDICT_COLUMNS)
+
+
+def read_ledger_rows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Ledger rows of the accepted requests committed so far (without ledger ids)."""
+    return spark.read.parquet(out_path).filter("accepted").select(*LEDGER_COLUMNS)

@@ -93,15 +93,21 @@ def start_dashboard_stream(spark: SparkSession, ledger_path: str, products: Data
     changes = stock_changes(reader.parquet(ledger_path))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        figure_deltas(batch, products).write.mode("overwrite").parquet(f"{out_path}/deltas/batch={batch_id}")
-        deltas = batch.sparkSession.read.parquet(f"{out_path}/deltas")
-        current_figures(products, deltas).write.mode("overwrite").parquet(f"{out_path}/current")
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        figure_deltas(batch, products).select(tag, "*").write.mode("append").parquet(f"{out_path}/deltas")
+        deltas = read_deltas(batch.sparkSession, out_path)
+        current_figures(products, deltas).select(tag, "*").write.mode("append").parquet(f"{out_path}/figures")
 
     writer = changes.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def read_deltas(spark: SparkSession, out_path: str) -> DataFrame:
+    """One delta row per committed batch."""
+    return spark.read.parquet(f"{out_path}/deltas").dropDuplicates(["batch_id"])
+
+
 def read_figures(spark: SparkSession, products: DataFrame, out_path: str) -> DataFrame:
     """The figures after everything streamed so far."""
-    return current_figures(products, spark.read.parquet(f"{out_path}/deltas"))
+    return current_figures(products, read_deltas(spark, out_path))

@@ -108,7 +108,7 @@ def test_stream_equals_batch_across_restarts(spark, out_dir):
     assert streamed == batch
     assert len(streamed) == 9
     assert [r[5] for r in streamed if r[0] == 9] == ["quantity_overflow"]
-    ledger_rows = spark.read.parquet(f"{out}/ledger")
+    ledger_rows = stream_adj.read_ledger_rows(spark, out)
     assert ledger_rows.count() == sum(1 for r in streamed if r[4])
 
 
