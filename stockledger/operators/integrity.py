@@ -105,17 +105,30 @@ FOREIGN_KEYS = (
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-NULL references without a parent row, over all foreign keys."""
-    out = None
+    """Non-NULL references without a parent row, over all foreign keys.
+
+    Each child table is scanned once into (parent table, value) references and
+    each parent once into (parent table, key); one anti-join between the two
+    lists finds every orphan, instead of one join per foreign key.
+    """
+    refs = None
+    by_child: dict[str, list[tuple[str, str, str, str]]] = {}
     for child, column, child_key, parent, parent_col in FOREIGN_KEYS:
-        parents = tables[parent].select(F.col(parent_col).alias("_parent")).filter("_parent IS NOT NULL")
-        orphans = (tables[child].filter(F.col(column).isNotNull())
-                   .join(parents, F.col(column) == F.col("_parent"), "left_anti")
-                   .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-                           F.col(child_key).cast("string").alias("child_key"),
-                           F.col(column).cast("string").alias("missing_value")))
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+        by_child.setdefault(child, []).append((column, child_key, parent, parent_col))
+    for child, keys in by_child.items():
+        entries = [F.struct(F.lit(column).alias("child_column"), F.col(child_key).cast("string").alias("child_key"),
+                            F.lit(parent).alias("parent_table"), F.col(column).cast("string").alias("value"))
+                   for column, child_key, parent, _ in keys]
+        part = (tables[child].select(F.explode(F.array(*entries)).alias("r"))
+                .select(F.lit(child).alias("child_table"), "r.*").filter(F.col("value").isNotNull()))
+        refs = part if refs is None else refs.unionByName(part)
+    parents = None
+    for parent, parent_col in sorted({(p, c) for _, _, _, p, c in FOREIGN_KEYS}):
+        part = tables[parent].select(F.lit(parent).alias("parent_table"),
+                                     F.col(parent_col).cast("string").alias("value")).filter(F.col("value").isNotNull())
+        parents = part if parents is None else parents.unionByName(part)
+    orphans = refs.join(parents, ["parent_table", "value"], "left_anti")
+    return orphans.select("child_table", "child_column", "child_key", F.col("value").alias("missing_value"))
 
 
 ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
