@@ -1,12 +1,13 @@
 """Stock requests judged continuously as they arrive.
 
-The feed is read as a stream with an explicit schema and joined to the
-catalogue (a static table) for each product's opening balance.  Per product,
-``applyInPandasWithState`` keeps ``(known, balance, last_seq)`` in checkpointed
-state and judges the product's new requests in seq order with the same rules
-and reasons as the batch job.  A request at or below ``last_seq`` was already
-judged (a repeated delivery) and is skipped, so restarts neither lose nor
-repeat verdicts.  Entry times, which can run backwards, play no part.
+The feed is read as a stream with an explicit schema.  Per product, a
+stateful processor (``transformWithStateInPandas``) keeps
+``(known, balance, last_seq, price)`` in checkpointed RocksDB state and judges
+the product's new requests in seq order with the same rules and reasons as
+the batch job.  The catalogue enters once, as the initial state of the first
+run, so later triggers never rescan it.  A request at or below ``last_seq``
+was already judged (a repeated delivery) and is skipped, so restarts neither
+lose nor repeat verdicts.  Entry times, which can run backwards, play no part.
 
 Verdicts go to Spark's Parquet file sink, whose commit log makes every
 micro-batch's rows visible exactly once, also after a replay; nothing is ever
@@ -22,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.text import is_blank
 from ..operators.fold import MAX_STOCK, MOVES
@@ -34,22 +36,14 @@ STREAM_OUTPUT = ("seq long, product_id long, action string, quantity int, accept
                  "reason string, balance_after long, user_id string, notes string, "
                  "contact_person string, price_per_unit decimal(10,2), date timestamp, "
                  "created_at timestamp")
-STATE_SCHEMA = "known boolean, balance long, last_seq long"
-
-
-def _judge_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = (pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-            .rename(columns={"_known": "known", "_opening": "opening", "_price": "catalogue_price",
-                             "_no_contact": "no_contact"}))
-    if state.exists:
-        known, balance, last_seq = state.get
-    else:
-        first = rows.iloc[0]
-        known = bool(first["known"])
-        balance = int(first["opening"]) if known and pd.notna(first["opening"]) else 0
-        last_seq = None
+STATE_SCHEMA = "known boolean, balance long, last_seq long, price decimal(10,2)"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def judge_rows(rows: pd.DataFrame, known: bool, balance: int, last_seq, price):
+    """Judge one product's new requests in seq order; returns (verdict rows, balance, last_seq)."""
     out = []
-    for r in rows.itertuples(index=False):
+    for r in rows.sort_values("seq", kind="stable").itertuples(index=False):
         if last_seq is not None and r.seq <= last_seq:
             continue
         last_seq = int(r.seq)
@@ -75,35 +69,61 @@ def _judge_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         notes = r.notes
         if accepted and (notes is None or notes == ""):
             notes = STOCK_ADDED if r.action == "stock_in" else STOCK_REMOVED
-        price = None
+        unit_price = None
         if accepted and r.action == "stock_in":
             given = r.price_per_unit
-            price = given if given is not None and not pd.isna(given) else r.catalogue_price
+            unit_price = given if given is not None and not pd.isna(given) else price
         out.append((int(r.seq), None if pd.isna(r.product_id) else int(r.product_id), r.action, q,
-                    accepted, reason,
-                    balance if known else None, r.user_id, notes, r.contact_person, price,
-                    r.date, r.created_at))
-    state.update((known, int(balance), last_seq))
-    if out:
-        frame = pd.DataFrame(out, columns=[c.split()[0] for c in STREAM_OUTPUT.split(", ")])
-        frame["quantity"] = frame["quantity"].astype("Int32")
-        frame["balance_after"] = frame["balance_after"].astype("Int64")
-        yield frame
+                    accepted, reason, balance if known else None, r.user_id, notes, r.contact_person,
+                    unit_price, r.date, r.created_at))
+    return out, balance, last_seq
+
+
+def _frame(out) -> pd.DataFrame:
+    frame = pd.DataFrame(out, columns=[c.split()[0] for c in STREAM_OUTPUT.split(", ")])
+    frame["quantity"] = frame["quantity"].astype("Int32")
+    frame["balance_after"] = frame["balance_after"].astype("Int64")
+    return frame
+
+
+class StockGuard(StatefulProcessor):
+    """Per-product balance guard; opening balances arrive as initial state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("guard", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        opening = 0 if pd.isna(row["quantity"]) else int(row["quantity"])
+        self.state.update((True, opening, None, row["price"]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        if self.state.exists():
+            known, balance, last_seq, price = self.state.get()
+        else:
+            known, balance, last_seq, price = False, 0, None, None
+        out, balance, last_seq = judge_rows(batch, bool(known), int(balance), last_seq, price)
+        self.state.update((known, int(balance), last_seq, price))
+        if out:
+            yield _frame(out)
+
+    def close(self) -> None:
+        pass
 
 
 def judged_stream(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Verdicts of a streaming request feed (append mode, one row per new seq)."""
-    opening = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"),
-                              F.col("quantity").cast("bigint").alias("_opening"),
-                              F.col("price").alias("_price"))
-    enriched = (feed.join(opening, "product_id", "left")
-                .withColumn("_known", F.coalesce("_known", F.lit(False)))
-                .withColumn("_no_contact", is_blank(F.col("contact_person"))))
+    spark = feed.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    requests = feed.withColumn("no_contact", is_blank(F.col("contact_person")))
+    opening = products.select(F.col("id").alias("product_id"), F.col("quantity").cast("bigint").alias("quantity"),
+                              "price")
     ship_by_value(__name__)
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    return enriched.groupBy("product_id").applyInPandasWithState(
-        _judge_group, STREAM_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return requests.groupBy("product_id").transformWithStateInPandas(
+        statefulProcessor=StockGuard(), outputStructType=STREAM_OUTPUT, outputMode="Append",
+        timeMode="None", initialState=opening.groupBy("product_id"))
 
 
 def read_feed(spark: SparkSession, feed_path: str, files_per_trigger: int | None = None) -> DataFrame:
