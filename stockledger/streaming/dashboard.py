@@ -1,63 +1,91 @@
 """Dashboard figures kept current while ledger entries stream in.
 
-Per product, ``applyInPandasWithState`` keeps the ledger-implied stock and
-emits ``(old, new)`` for products whose stock moved in the micro-batch.  Each
-trigger turns those changes into one row of figure deltas (joined with the
-static catalogue for price and minimum), written under a folder named after
-the batch id, so a replayed batch replaces its own row.  The current figures
-are the catalogue's base figures (every product at stock 0) plus the sum of
-all delta rows; a trigger's work grows with the products it changed, not with
-the catalogue.
+Per product, a stateful processor (``transformWithStateInPandas``) keeps the
+ledger-implied stock together with the product's price and minimum, which
+enter once as the initial state of the first run.  For every product whose
+stock moves in a micro-batch it emits how the four figures move: units,
+value at catalogue price and the change in the low-stock count.  Ledger rows
+of products missing from the catalogue have no state and are ignored.
+
+Each trigger sums those rows into one delta row and appends it, tagged with
+the batch id, together with a snapshot of the current figures.  A replayed
+batch appends an identical row again; readers keep one row per batch id, so
+nothing is ever deleted.  The current figures are the catalogue's base
+figures (every product at stock 0) plus all delta rows, and a trigger's work
+grows with the products it changed, not with the catalogue.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ..operators.dashboard import MONEY_SUM, ledger_delta, stock_value
+from ..operators.dashboard import MONEY_SUM, ledger_delta
 from ..session import ship_by_value
 from ..sources.tables import HISTORY
+from .adjustments import ROCKSDB_PROVIDER
 
-CHANGE_SCHEMA = "product_id long, old_stock long, new_stock long"
+CHANGE_SCHEMA = "product_id long, d_quantity long, d_value decimal(31,2), d_low long"
+STATE_SCHEMA = "stock long, price decimal(10,2), min_stock int"
 
 
-def _track_stock(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    moved = 0
-    for pdf in batches:
-        moved += int(pdf["delta"].sum())
-    old = state.get[0] if state.exists else 0
-    new = old + moved
-    state.update((new,))
-    yield pd.DataFrame({"product_id": [int(key[0])], "old_stock": [old], "new_stock": [new]})
+class StockFigures(StatefulProcessor):
+    """Ledger stock per catalogue product, emitting figure changes."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("stock", STATE_SCHEMA)
 
-def stock_changes(ledger_stream: DataFrame) -> DataFrame:
-    """Per micro-batch, old and new ledger stock of every product that moved."""
-    deltas = ledger_stream.select("product_id", ledger_delta(F.col("action"), F.col("quantity")).alias("delta"))
-    ship_by_value(__name__)
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        minimum = None if pd.isna(row["min_stock"]) else int(row["min_stock"])
+        self.state.update((0, row["price"], minimum))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        moved = 0
+        for pdf in rows:
+            moved += int(pdf["delta"].sum())
+        if not self.state.exists() or moved == 0:
+            return
+        old, price, minimum = self.state.get()
+        new = old + moved
+        self.state.update((new, price, minimum))
+
+        def low(stock: int) -> int:
+            return 1 if minimum is not None and stock <= minimum else 0
 
-    return deltas.groupBy("product_id").applyInPandasWithState(
-        _track_stock, CHANGE_SCHEMA, "stock long", "append", GroupStateTimeout.NoTimeout)
+        value = (Decimal(moved) * price) if price is not None else None
+        yield pd.DataFrame({"product_id": [int(key[0])], "d_quantity": [moved], "d_value": [value],
+                            "d_low": [low(new) - low(old)]})
 
+    def close(self) -> None:
+        pass
+
+
+def stock_changes(ledger_stream: DataFrame, products: DataFrame) -> DataFrame:
+    """Per micro-batch, how each moved catalogue product changes the figures."""
+    spark = ledger_stream.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    deltas = ledger_stream.select("product_id", ledger_delta(F.col("action"), F.col("quantity")).alias("delta"))
+    seed = products.select(F.col("id").alias("product_id"), "price", "min_stock")
+    ship_by_value(__name__)
+    return deltas.groupBy("product_id").transformWithStateInPandas(
+        statefulProcessor=StockFigures(), outputStructType=CHANGE_SCHEMA, outputMode="Append",
+        timeMode="None", initialState=seed.groupBy("product_id"))
 
-def figure_deltas(changes: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: how the batch's stock changes move the four figures."""
-    prods = products.select(F.col("id").alias("product_id"), "price", "min_stock")
-    joined = changes.join(prods, "product_id", "inner")
-    def low(c: str):
-        return F.when(F.col(c) <= F.col("min_stock"), 1).otherwise(0)
 
-    return joined.agg(
-        F.coalesce(F.sum(F.col("new_stock") - F.col("old_stock")), F.lit(0).cast("bigint")).alias("d_quantity"),
-        F.coalesce(F.sum(stock_value(F.col("new_stock"), F.col("price")) - stock_value(F.col("old_stock"), F.col("price"))),
-                   F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("d_value"),
-        F.coalesce(F.sum(low("new_stock") - low("old_stock")), F.lit(0)).cast("bigint").alias("d_low"))
+def figure_deltas(changes: DataFrame) -> DataFrame:
+    """One row: how a batch's stock changes move the four figures."""
+    return changes.agg(
+        F.coalesce(F.sum("d_quantity"), F.lit(0)).cast("bigint").alias("d_quantity"),
+        F.coalesce(F.sum("d_value"), F.lit(0)).cast(MONEY_SUM).alias("d_value"),
+        F.coalesce(F.sum("d_low"), F.lit(0)).cast("bigint").alias("d_low"))
 
 
 def base_figures(products: DataFrame) -> DataFrame:
@@ -86,15 +114,15 @@ def current_figures(products: DataFrame, deltas: DataFrame) -> DataFrame:
 def start_dashboard_stream(spark: SparkSession, ledger_path: str, products: DataFrame, out_path: str,
                            checkpoint_path: str, available_now: bool = True,
                            files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Start keeping the figures; delta rows and current figures land under ``out_path``."""
+    """Start keeping the figures; delta rows and figure snapshots land under ``out_path``."""
     reader = spark.readStream.schema(HISTORY)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    changes = stock_changes(reader.parquet(ledger_path))
+    changes = stock_changes(reader.parquet(ledger_path), products)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        figure_deltas(batch, products).select(tag, "*").write.mode("append").parquet(f"{out_path}/deltas")
+        figure_deltas(batch).select(tag, "*").write.mode("append").parquet(f"{out_path}/deltas")
         deltas = read_deltas(batch.sparkSession, out_path)
         current_figures(products, deltas).select(tag, "*").write.mode("append").parquet(f"{out_path}/figures")
 
