@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from .plans import publish
-from .plans.catalogue_of_jobs import jobs
+from .plans.job_index import jobs
 from .session import build_session
 
 PUBLISHERS = {

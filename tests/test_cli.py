@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from stockledger.__main__ import main
-from stockledger.plans.catalogue_of_jobs import jobs
+from stockledger.plans.job_index import jobs
 
 
 def test_every_plain_job_is_listed(capsys):
