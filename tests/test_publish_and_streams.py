@@ -172,3 +172,44 @@ def test_change_publishers_write_consistent_tables(spark, sf0001, out_dir):
     publish.stock_in(spark, sf0001, f"{out_dir}/in")
     raised = spark.read.parquet(f"{out_dir}/in/products").selectExpr("id", "quantity AS q2")
     assert raised.join(s.products, "id").filter("q2 < quantity").count() == 0
+
+
+def test_account_and_role_publishers(spark, sf001, out_dir):
+    s = store(spark, sf001)
+    plan = spark.read.parquet(publish.merge_accounts(spark, sf001, f"{out_dir}/merge"))
+    merged = plan.filter("status = 'merged'").select(F.col("account_id").alias("user_id"))
+    for name in ("products", "categories", "locations", "user_roles"):
+        table = spark.read.parquet(f"{out_dir}/merge/{name}")
+        assert table.count() == s.table(name).count()
+        assert table.join(merged, "user_id", "left_semi").count() == 0
+    roles = spark.read.parquet(f"{out_dir}/merge/user_roles")
+    assert roles.select("user_id").distinct().count() == roles.count()
+    history = writers.read_ledger(spark, f"{out_dir}/merge/history")
+    assert history.join(merged, "user_id", "left_semi").count() == 0
+
+    upserted = spark.read.parquet(publish.upsert_roles(spark, sf001, f"{out_dir}/roles"))
+    assert upserted.select("user_id").distinct().count() == upserted.count()
+    assert upserted.filter(~F.col("role").isin("admin", "user", "super_admin")).count() == 0
+    ignored = spark.read.parquet(f"{out_dir}/roles/ignored")
+    assert ignored.filter("reason IS NULL").count() == 0
+
+    from stockledger.operators import accounts
+
+    doomed = accounts.doomed_recent_users(s.users)
+    counts = {r.table_name: (r.rows_before, r.rows_after)
+              for r in spark.read.parquet(publish.delete_users(spark, sf001, f"{out_dir}/users", doomed)).collect()}
+    assert counts["users"][0] - counts["users"][1] == doomed.count()
+    assert all(after <= before for before, after in counts.values())
+
+
+def test_dimension_additions_and_export_layout_import(spark, sf001, out_dir):
+    s = store(spark, sf001)
+    # Made-up typed names, one of them blank.
+    names = spark.createDataFrame([("typed", 2, "u1", " Fasteners "), ("typed", 3, "u1", "   ")],
+                                  "file_name string, row_number int, user_id string, name string")
+    cats = spark.read.parquet(publish.add_dimension(spark, sf001, f"{out_dir}/cats", "categories", names))
+    assert cats.count() == s.categories.count() + 1
+    assert cats.filter("name = 'Fasteners'").count() >= 1
+    imported = spark.read.parquet(publish.import_products(spark, sf001, f"{out_dir}/imp", export_layout=True))
+    summary = spark.read.parquet(f"{out_dir}/imp/summary")
+    assert summary.agg(F.coalesce(F.sum("imported"), F.lit(0))).first()[0] == imported.count()
