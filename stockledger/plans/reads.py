@@ -6,9 +6,11 @@ its default parameters and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, dashboard, ledger
+from ..operators import catalog, dashboard, ledger, reports
 from ..session import prepare
 from ..sources.tables import Store
 
@@ -153,3 +155,16 @@ def label_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def page_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = store(spark, folder)
     return ledger.page_summary(s.products, s.history)
+
+
+def ledger_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ledger_by_month(store(spark, folder).history)
+
+
+def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return reports.dead_stock(s.products, s.history, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+
+
+def contact_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.contact_activity(store(spark, folder).history)
