@@ -115,3 +115,30 @@ SELECT contact, count(*) FILTER (WHERE action = 'stock_in')::BIGINT AS receipts,
 FROM r WHERE contact IS NOT NULL AND contact <> ''
 GROUP BY contact
 """
+
+
+def price_drift(history: DataFrame, products: DataFrame, share_percent: int = 20) -> DataFrame:
+    """Receipts whose logged unit price differs from the catalogue price by more
+    than ``share_percent`` percent of it.
+
+    Receipts without a logged price, of unknown products, or of products whose
+    catalogue price is 0 are left out.  The test is exact: |unit - catalogue|
+    x 100 > catalogue x share_percent.
+    """
+    receipts = history.filter((F.col("action") == "stock_in") & F.col("price_per_unit").isNotNull()).select(
+        "id", "product_id", F.col("price_per_unit").alias("unit_price"))
+    prices = products.select(F.col("id").alias("product_id"), F.col("price").alias("catalogue_price"))
+    joined = receipts.join(prices, "product_id", "inner").filter(F.col("catalogue_price") > 0)
+    difference = F.col("unit_price") - F.col("catalogue_price")
+    drifted = F.abs(difference) * F.lit(100) > F.col("catalogue_price") * F.lit(share_percent)
+    return joined.filter(drifted).select("id", "product_id", "unit_price", "catalogue_price",
+                                         difference.cast("decimal(11,2)").alias("difference"))
+
+
+PRICE_DRIFT_SQL = """
+SELECT h.id, h.product_id, h.price_per_unit AS unit_price, p.price AS catalogue_price,
+       CAST(h.price_per_unit - p.price AS DECIMAL(11,2)) AS difference
+FROM history h JOIN products p ON p.id = h.product_id
+WHERE h.action = 'stock_in' AND h.price_per_unit IS NOT NULL AND p.price > 0
+  AND abs(h.price_per_unit - p.price) * 100 > p.price * 20
+"""

@@ -168,3 +168,8 @@ def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_activity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.contact_activity(store(spark, folder).history)
+
+
+def price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return reports.price_drift(s.history, s.products)
