@@ -148,11 +148,15 @@ def start_adjustment_stream(spark: SparkSession, feed_path: str, products: DataF
     return writer.start()
 
 
+def _read_sink(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(STREAM_OUTPUT).parquet(out_path)
+
+
 def read_verdicts(spark: SparkSession, out_path: str) -> DataFrame:
     """All verdicts committed so far by the stream."""
-    return spark.read.parquet(out_path).select(*VERDICT_COLUMNS)
+    return _read_sink(spark, out_path).select(*VERDICT_COLUMNS)
 
 
 def read_ledger_rows(spark: SparkSession, out_path: str) -> DataFrame:
     """Ledger rows of the accepted requests committed so far (without ledger ids)."""
-    return spark.read.parquet(out_path).filter("accepted").select(*LEDGER_COLUMNS)
+    return _read_sink(spark, out_path).filter("accepted").select(*LEDGER_COLUMNS)

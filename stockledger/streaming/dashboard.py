@@ -131,9 +131,18 @@ def start_dashboard_stream(spark: SparkSession, ledger_path: str, products: Data
     return writer.start()
 
 
+DELTA_SCHEMA = "batch_id long, d_quantity long, d_value decimal(31,2), d_low long"
+
+
 def read_deltas(spark: SparkSession, out_path: str) -> DataFrame:
-    """One delta row per committed batch."""
-    return spark.read.parquet(f"{out_path}/deltas").dropDuplicates(["batch_id"])
+    """One delta row per committed batch (none before the first batch)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{out_path}/deltas")
+    except AnalysisException:
+        return spark.createDataFrame([], DELTA_SCHEMA)
+    return deltas.dropDuplicates(["batch_id"])
 
 
 def read_figures(spark: SparkSession, products: DataFrame, out_path: str) -> DataFrame:

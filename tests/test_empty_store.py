@@ -46,3 +46,6 @@ def test_streams_on_empty_feed(spark, empty_store):
                                         f"{out}/v", f"{out}/vc").awaitTermination()
     dashboard.start_dashboard_stream(spark, table_path(empty_store, "history"), s.products,
                                      f"{out}/d", f"{out}/dc").awaitTermination()
+    assert adjustments.read_verdicts(spark, f"{out}/v").count() == 0
+    figures = dashboard.read_figures(spark, s.products, f"{out}/d").first()
+    assert (figures.product_count, figures.total_quantity, figures.low_stock_count) == (0, 0, 0)
