@@ -7,6 +7,7 @@ import decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stockledger.functions.ordering import page, with_position
 from stockledger.operators import catalog, dashboard, exchange, ledger, stock
@@ -222,3 +223,19 @@ def test_deep_pages_match_shallow_pages(spark, sf001):
     finally:
         ordering.DEEP_PAGE_ROWS = saved
     assert shallow == deep and len(deep) == 40
+
+
+def test_listing_and_detail_display_text(spark):
+    products, cats, locs = catalogue(spark)
+    extra = spark.createDataFrame(
+        [(500, "u1", "Tape", "T-1", 5, 9, decimal.Decimal("1234.50"), "gone", "", None, "", "", "", T0, T0)],
+        PRODUCTS)
+    rows = {r.id: r for r in catalog.product_listing(products.unionByName(extra), cats, locs).collect()}
+    assert (rows[500].category_name, rows[500].location_name, rows[500].brand_text) == ("N/A", "N/A", "-")
+    assert (rows[500].quantity_text, rows[500].price_text, rows[500].low_stock) == ("5 pcs", "₹1234.50", True)
+    assert (rows[1].quantity_text, rows[1].price_text, rows[1].category_name) == ("10 pcs", "₹12.50", "Tools")
+    detail = {r.id: r for r in catalog.product_detail(products.unionByName(extra), cats, locs,
+                                                      F.col("id").isin(2, 500)).collect()}
+    assert (detail[500].category_name, detail[500].location_name, detail[500].stock_text) == ("-", "-", "5 ")
+    assert detail[500].brand is None and detail[500].specification is None
+    assert (detail[2].location_name, detail[2].min_text, detail[2].price_text) == ("-", "10 pcs", "₹100.00")
