@@ -31,13 +31,16 @@ def _numbered_ledger_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def apply_adjustments(spark: SparkSession, folder: str, out: str,
-                      as_of: dt.datetime = DEFAULT_AS_OF, only_action: str | None = None) -> str:
+                      as_of: dt.datetime = DEFAULT_AS_OF, only_action: str | None = None,
+                      ledger_path: str | None = None) -> str:
     """Judge a request batch and publish verdicts, refusals, products and ledger rows.
 
-    Outputs under ``out``: verdicts, refused, products (new table), ledger
-    (the history laid out by month, with the accepted requests appended).
-    ``only_action`` restricts the batch to ``stock_in`` or ``stock_out``
-    requests (receiving or issuing alone).
+    Outputs under ``out``: verdicts, refused, products (new table) and, unless
+    ``ledger_path`` is given, ledger (the history laid out by month, with the
+    accepted requests appended).  With ``ledger_path`` (a month-partitioned
+    ledger written by an earlier run) the accepted requests are appended
+    there instead and the existing ledger is not copied.  ``only_action``
+    restricts the batch to ``stock_in`` or ``stock_out`` requests.
     """
     s = store(spark, folder)
     requests = s.adjustments
@@ -52,16 +55,20 @@ def apply_adjustments(spark: SparkSession, folder: str, out: str,
         stock.distinct_requests(requests).drop("product_id", "action", "quantity"), "seq"),
         f"{out}/refused")
     writers.write_table(stock.products_after(verdicts, s.products, as_of), f"{out}/products")
-    writers.write_ledger(s.history, f"{out}/ledger")
-    new_rows = _numbered_ledger_rows(stock.request_ledger_rows(verdicts, requests), s.history)
-    writers.append_ledger(new_rows, f"{out}/ledger")
+    if ledger_path is None:
+        ledger_path = f"{out}/ledger"
+        writers.write_ledger(s.history, ledger_path)
+    current = writers.read_ledger(spark, ledger_path)
+    new_rows = _numbered_ledger_rows(stock.request_ledger_rows(verdicts, requests), current)
+    writers.append_ledger(new_rows, ledger_path)
     return verdicts_path
 
 
-def write_tables(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
-    """Persist the batch's new products table and the month-laid-out ledger with its new rows."""
-    apply_adjustments(spark, folder, out, as_of)
-    return f"{out}/ledger"
+def write_tables(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 ledger_path: str | None = None) -> str:
+    """Persist the batch's new products table and append its rows to the month-laid-out ledger."""
+    apply_adjustments(spark, folder, out, as_of, ledger_path=ledger_path)
+    return ledger_path or f"{out}/ledger"
 
 
 def stock_in(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:

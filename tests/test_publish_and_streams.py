@@ -213,3 +213,17 @@ def test_dimension_additions_and_export_layout_import(spark, sf001, out_dir):
     imported = spark.read.parquet(publish.import_products(spark, sf001, f"{out_dir}/imp", export_layout=True))
     summary = spark.read.parquet(f"{out_dir}/imp/summary")
     assert summary.agg(F.coalesce(F.sum("imported"), F.lit(0))).first()[0] == imported.count()
+
+
+def test_second_batch_appends_to_the_existing_ledger(spark, sf0001, out_dir):
+    s = store(spark, sf0001)
+    publish.apply_adjustments(spark, sf0001, f"{out_dir}/first")
+    ledger_path = f"{out_dir}/first/ledger"
+    after_first = writers.read_ledger(spark, ledger_path).count()
+    verdicts = spark.read.parquet(publish.apply_adjustments(spark, sf0001, f"{out_dir}/second",
+                                                            ledger_path=ledger_path))
+    rows = writers.read_ledger(spark, ledger_path)
+    assert rows.count() == after_first + verdicts.filter("accepted").count()
+    assert rows.select("id").distinct().count() == rows.count()
+    assert not glob.glob(f"{out_dir}/second/ledger")
+    assert after_first > s.history.count()
