@@ -24,6 +24,21 @@ HISTORY_COLUMNS = ("id", "user_id", "product_id", "action", "quantity", "notes",
                    "price_per_unit", "date", "created_at")
 
 
+def _append_to_ledger(spark: SparkSession, history: DataFrame, rows: DataFrame, out: str,
+                      ledger_path: str | None) -> str:
+    """Append ``rows`` (with seq, no id) to a month-laid-out ledger.
+
+    Without ``ledger_path`` the ledger is first laid out under ``out/ledger``
+    from ``history``; with it, the rows go to that existing ledger.
+    """
+    if ledger_path is None:
+        ledger_path = f"{out}/ledger"
+        writers.write_ledger(history, ledger_path)
+    current = writers.read_ledger(spark, ledger_path)
+    writers.append_ledger(_numbered_ledger_rows(rows, current), ledger_path)
+    return ledger_path
+
+
 def _numbered_ledger_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
     from ..functions.ids import next_ids
 
@@ -55,12 +70,7 @@ def apply_adjustments(spark: SparkSession, folder: str, out: str,
         stock.distinct_requests(requests).drop("product_id", "action", "quantity"), "seq"),
         f"{out}/refused")
     writers.write_table(stock.products_after(verdicts, s.products, as_of), f"{out}/products")
-    if ledger_path is None:
-        ledger_path = f"{out}/ledger"
-        writers.write_ledger(s.history, ledger_path)
-    current = writers.read_ledger(spark, ledger_path)
-    new_rows = _numbered_ledger_rows(stock.request_ledger_rows(verdicts, requests), current)
-    writers.append_ledger(new_rows, ledger_path)
+    _append_to_ledger(spark, s.history, stock.request_ledger_rows(verdicts, requests), out, ledger_path)
     return verdicts_path
 
 
@@ -81,8 +91,12 @@ def stock_out(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = D
     return apply_adjustments(spark, folder, out, as_of, only_action="stock_out")
 
 
-def append_history(spark: SparkSession, folder: str, out: str) -> str:
-    """Append checked incoming entries to the ledger and write the refused ones with reasons."""
+def append_history(spark: SparkSession, folder: str, out: str, ledger_path: str | None = None) -> str:
+    """Append checked incoming entries to the ledger and write the refused ones with reasons.
+
+    The accepted entries keep the ids judged against the store's history; with
+    ``ledger_path`` they are appended to that month-laid-out ledger.
+    """
     s = store(spark, folder)
     judged_path = f"{out}/judged"
     writers.write_table(stock.append_history(s.adjustments, s.history, s.products, max_of(s.history, "id")),
@@ -90,12 +104,16 @@ def append_history(spark: SparkSession, folder: str, out: str) -> str:
     judged = spark.read.parquet(judged_path)
     details = stock.distinct_requests(s.adjustments).drop("product_id", "action", "quantity", "created_at")
     accepted = judged.filter("accepted").join(details, "seq").select(*HISTORY_COLUMNS)
-    writers.write_ledger(s.history.unionByName(accepted), f"{out}/ledger")
+    if ledger_path is None:
+        writers.write_ledger(s.history.unionByName(accepted), f"{out}/ledger")
+    else:
+        writers.append_ledger(accepted, ledger_path)
     writers.write_table(judged.filter("NOT accepted").join(details, "seq"), f"{out}/refused")
     return judged_path
 
 
-def import_products(spark: SparkSession, folder: str, out: str, export_layout: bool = False) -> str:
+def import_products(spark: SparkSession, folder: str, out: str, export_layout: bool = False,
+                    ledger_path: str | None = None) -> str:
     """Import uploads; publish products, opening ledger rows, issues and summaries.
 
     With ``export_layout`` only files saved by the export (header starting
@@ -114,7 +132,7 @@ def import_products(spark: SparkSession, folder: str, out: str, export_layout: b
     new_products = imported.withColumn("updated_at", F.col("created_at")).select(*changes.PRODUCT_COLUMNS)
     writers.write_table(s.products.unionByName(new_products), f"{out}/products")
     opening = changes.opening_ledger_rows(new_products).withColumn("seq", F.col("product_id"))
-    writers.write_ledger(s.history.unionByName(_numbered_ledger_rows(opening, s.history)), f"{out}/ledger")
+    _append_to_ledger(spark, s.history, opening, out, ledger_path)
     issues = judged.select("file_name", "row_number", F.explode("issues").alias("issue"))
     writers.write_table(issues, f"{out}/issues")
     writers.write_table(exchange.import_summary(files, s.categories, s.locations, layout), f"{out}/summary")
@@ -156,7 +174,8 @@ def quarantine(spark: SparkSession, folder: str, out: str) -> str:
     return out
 
 
-def patch_products(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+def patch_products(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   ledger_path: str | None = None) -> str:
     """Apply product edits: new products table, updated ledger rows, refused patches."""
     s = store(spark, folder)
     patched = changes.patch_products(s.product_patches, s.products, as_of)
@@ -168,7 +187,7 @@ def patch_products(spark: SparkSession, folder: str, out: str, as_of: dt.datetim
                       F.lit(None).cast("decimal(10,2)").alias("price_per_unit"),
                       F.lit(None).cast("timestamp").alias("date"),
                       F.lit(as_of).cast("timestamp").alias("created_at")))
-    writers.write_ledger(s.history.unionByName(_numbered_ledger_rows(logged, s.history)), f"{out}/ledger")
+    _append_to_ledger(spark, s.history, logged, out, ledger_path)
     writers.write_table(changes.judge_patches(s.product_patches, s.products).filter("reason IS NOT NULL"),
                         f"{out}/refused")
     return f"{out}/products"
@@ -204,7 +223,7 @@ def merge_accounts(spark: SparkSession, folder: str, out: str) -> str:
 
 
 def create_products(spark: SparkSession, folder: str, out: str, drafts: DataFrame,
-                    as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+                    as_of: dt.datetime = DEFAULT_AS_OF, ledger_path: str | None = None) -> str:
     """Add products from drafts with an opening ledger row each; refused drafts apart."""
     s = store(spark, folder)
     judged_path = f"{out}/created"
@@ -213,7 +232,7 @@ def create_products(spark: SparkSession, folder: str, out: str, drafts: DataFram
     new_products = changes.created_products_rows(judged, drafts)
     writers.write_table(s.products.unionByName(new_products), f"{out}/products")
     opening = changes.opening_ledger_rows(new_products).withColumn("seq", F.col("product_id"))
-    writers.write_ledger(s.history.unionByName(_numbered_ledger_rows(opening, s.history)), f"{out}/ledger")
+    _append_to_ledger(spark, s.history, opening, out, ledger_path)
     writers.write_table(judged.filter("NOT accepted").select("seq", "reason"), f"{out}/refused")
     return judged_path
 
