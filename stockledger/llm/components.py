@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .workers import written
 
 
+def least_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest id that each row reaches over the edges between rows ``a`` and ``b`` of one batch.
+
+    Sending one edge to that id instead of all edges keeps the graph small.
+    """
+    order = np.argsort(ids, kind="stable")
+    rank = np.empty(len(ids), dtype=np.int64)
+    rank[order] = np.arange(len(ids))
+    a, b, root = rank[a], rank[b], np.arange(len(ids))
+    while True:
+        lower = root.copy()
+        least = np.minimum(root[a], root[b])
+        for end in (a, b):
+            np.minimum.at(lower, end, least)
+            np.minimum.at(lower, root[end], least)
+        lower = lower[lower]
+        if (lower == root).all():
+            return ids[order][root][rank]
+        root = lower
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Give every vertex of ``edges(a, b)`` the smallest vertex it can reach, as (id, component).
 

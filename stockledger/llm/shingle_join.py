@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, least_reachable
 from .workers import import_on_workers, table, text_or_empty, written
 
 WORDS = 5
@@ -123,10 +123,11 @@ def _neighbours(agree: float):
                 free = np.flatnonzero(~linked[:-step] & (tree[:-step] == tree[step:]))
                 near = free[(marks[free] == marks[free + step]).mean(axis=1) >= agree]
                 linked[near] = True  # the next match of a row leads on to the others
-                edges.append(np.stack([ids[near], ids[near + step]]))
+                edges.append(np.stack([near, near + step]))
             if edges:
-                a, b = np.concatenate(edges, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                root = least_reachable(ids, *np.concatenate(edges, axis=1))
+                met = root != ids
+                yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(root[met])], names=["a", "b"])
 
     return link
 
@@ -174,12 +175,7 @@ def _comparer(similarity: float, n: int):
         np.fill_diagonal(linked, False)
         across = key[1] != key[2]
         linked &= ~(across[:, None] & (block[:, None] == block[None, :]))
-        root = ids.copy()
-        while True:
-            lower = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-            if (lower == root).all():
-                break
-            root = lower
+        root = least_reachable(ids, *np.nonzero(linked))
         links = linked @ copies.astype(np.float64)
         found = links > 0
         return pa.RecordBatch.from_arrays(
