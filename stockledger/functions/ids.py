@@ -26,6 +26,19 @@ def max_of(df: DataFrame, column: str) -> Column:
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
+def min_of(df: DataFrame, column: str) -> Column:
+    """Smallest value of an integer column (0 for an empty table), as a scalar subquery."""
+    return df.agg(F.coalesce(F.min(column), F.lit(0)).cast("bigint")).scalar()
+
+
+def id_by_seq(above: int | Column, first_seq: int | Column) -> Column:
+    """An id above ``above`` that rises with the row's unique ``seq``, without sorting any rows.
+
+    ``first_seq`` is the smallest seq of the whole batch; refused rows leave gaps.
+    """
+    return F.col("seq") - F.lit(first_seq) + F.lit(above) + F.lit(1)
+
+
 def uuid_from(*parts: Column, namespace: str) -> Column:
     """A UUID-shaped id derived from a namespace and key columns.
 

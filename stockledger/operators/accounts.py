@@ -186,11 +186,12 @@ def _latest_valid_change(role_changes: DataFrame, extra: DataFrame | None = None
 def upsert_roles(user_roles: DataFrame, role_changes: DataFrame, users: DataFrame) -> DataFrame:
     """Insert or replace roles; the last valid change per account wins."""
     latest = _latest_valid_change(role_changes, users.select(F.col("id").alias("user_id")))
-    joined = user_roles.join(latest, "user_id", "full_outer")
+    joined = user_roles.withColumn("_kept", F.lit(True)).join(latest, "user_id", "full_outer")
     hit = F.col("_role").isNotNull()
+    created = F.when(F.col("_kept"), F.col("created_at")).otherwise(F.col("_at"))
     return joined.select(
         "user_id", F.when(hit, F.col("_role")).otherwise(F.col("role")).alias("role"),
-        F.coalesce("created_at", "_at").alias("created_at"),
+        created.alias("created_at"),
         F.when(hit, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
@@ -199,7 +200,7 @@ WITH l AS (
   SELECT user_id, arg_max(role, seq) AS role, arg_max(requested_at, seq) AS at FROM role_changes
   WHERE role IN ('admin', 'user', 'super_admin') AND user_id IN (SELECT id FROM users) GROUP BY user_id)
 SELECT coalesce(r.user_id, l.user_id) AS user_id, coalesce(l.role, r.role) AS role,
-       coalesce(r.created_at, l.at) AS created_at, CASE WHEN l.user_id IS NOT NULL THEN l.at ELSE r.updated_at END AS updated_at
+       CASE WHEN r.user_id IS NOT NULL THEN r.created_at ELSE l.at END AS created_at, CASE WHEN l.user_id IS NOT NULL THEN l.at ELSE r.updated_at END AS updated_at
 FROM user_roles r FULL OUTER JOIN l ON l.user_id = r.user_id
 """
 

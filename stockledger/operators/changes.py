@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import next_ids
+from ..functions.ids import id_by_seq, min_of
 from ..functions.text import empty_to_null
 from .catalog import dimension_usage
 
@@ -50,8 +50,8 @@ def create_products(drafts: DataFrame, max_product_id: int | Column, as_of: dt.d
         _ts(as_of).alias("created_at")]
     names = ["user_id", "name", "sku", "quantity", "min_stock", "price", "category_id", "location_id",
              "unit_of_measure", "created_at"]
-    accepted = next_ids(judged.filter(F.col("reason").isNull()).select("seq", "reason", *fields),
-                        [F.col("seq")], max_product_id)
+    accepted = judged.filter(F.col("reason").isNull()).select(
+        "seq", "reason", id_by_seq(max_product_id, min_of(drafts, "seq")).alias("id"), *fields)
     refused = judged.filter(F.col("reason").isNotNull()).select(
         "seq", "reason", F.lit(None).cast("bigint").alias("id"),
         *[F.lit(None).cast(t).alias(n) for n, t in zip(

@@ -33,8 +33,6 @@ VERDICT_SCHEMA = ("seq long, product_id long, action string, quantity int, accep
                   "reason string, balance_after long, catalogue_price decimal(10,2)")
 
 MOVES = ("stock_in", "stock_out")
-# Largest stock a product row can hold (its quantity column is a 32-bit INT).
-MAX_STOCK = 2_147_483_647
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,8 +84,6 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 reasons[i] = "insufficient_stock"
             elif no_contact[i]:
                 reasons[i] = "missing_contact"
-            elif not is_out[i] and balance + qty[i] > MAX_STOCK:
-                reasons[i] = "quantity_overflow"
             else:
                 balance = balance - qty[i] if is_out[i] else balance + qty[i]
                 accepted[i] = True
@@ -112,8 +108,7 @@ def judge_in_order(requests: DataFrame, products: DataFrame,
 
     Reasons, first failing rule wins: missing_actor, unknown_product,
     invalid_action (not one of ``moves``, exact), invalid_quantity,
-    insufficient_stock, missing_contact, and quantity_overflow for a receipt
-    that would take the stock past what a product row can hold.  ``balance_after`` is the product's
+    insufficient_stock and missing_contact.  ``balance_after`` is the product's
     balance after the request is judged (NULL for unknown products).
     """
     req = requests.select(

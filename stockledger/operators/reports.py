@@ -20,12 +20,13 @@ def ledger_by_month(history: DataFrame) -> DataFrame:
     """Per product and month of entry: units received, units issued, the
     month's net movement and the ledger balance at the month's end.
 
-    The month is the UTC month of created_at; undated entries are left out.
+    The month is the UTC month of created_at.  Undated entries come first, as
+    a row without a month, so every closing balance includes them.
     Months are aggregated before the running balance, so the window only
     sees one row per product and month.
     """
     q = F.col("quantity").cast("bigint")
-    monthly = (history.filter(F.col("created_at").isNotNull())
+    monthly = (history
                .groupBy("product_id", F.date_format("created_at", "yyyy-MM").alias("month"))
                .agg(F.sum(F.when(F.col("action") == "stock_in", q).otherwise(F.lit(0).cast("bigint"))).alias("received"),
                     F.sum(F.when(F.col("action") == "stock_out", q).otherwise(F.lit(0).cast("bigint"))).alias("issued"),
@@ -42,9 +43,9 @@ WITH m AS (
          sum(CASE WHEN action = 'stock_out' THEN quantity ELSE 0 END)::BIGINT AS issued,
          sum(CASE WHEN action IN ('created', 'stock_in') THEN quantity
                   WHEN action = 'stock_out' THEN -quantity ELSE 0 END)::BIGINT AS net
-  FROM history WHERE created_at IS NOT NULL GROUP BY 1, 2)
+  FROM history GROUP BY 1, 2)
 SELECT product_id, month, received, issued, net,
-       sum(net) OVER (PARTITION BY product_id ORDER BY month ROWS UNBOUNDED PRECEDING)::BIGINT AS closing_balance
+       sum(net) OVER (PARTITION BY product_id ORDER BY month NULLS FIRST ROWS UNBOUNDED PRECEDING)::BIGINT AS closing_balance
 FROM m
 """
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import next_ids
+from ..functions.ids import id_by_seq, min_of
 from ..functions.text import is_blank
 from .fold import MOVES, judge_in_order
 
@@ -64,13 +64,16 @@ def request_ledger_rows(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def products_after(verdicts: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The products table with final balances; touched rows get ``updated_at = as_of``."""
+    """The products table with final balances; touched rows get ``updated_at = as_of``.
+
+    ``quantity`` is BIGINT: receipts can take a balance past 32 bits.
+    """
     finals = final_balances(verdicts).filter("_changed = 1").select(
         F.col("product_id").alias("id"), "final_quantity")
     joined = products.join(finals, "id", "left")
     changed = F.col("final_quantity").isNotNull()
     return joined.select(
-        *[F.when(changed, F.col("final_quantity").cast("int")).otherwise(F.col("quantity")).alias("quantity")
+        *[F.coalesce("final_quantity", F.col("quantity").cast("bigint")).alias("quantity")
           if c == "quantity" else
           F.when(changed, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at")
           if c == "updated_at" else F.col(c)
@@ -202,9 +205,8 @@ def append_history(adjustments: DataFrame, history: DataFrame, products: DataFra
               .when(F.col("_known").isNull(), "unknown_product")
               .when(F.col("quantity").isNull(), "missing_quantity"))
     judged = joined.select("seq", "product_id", "action", "quantity", "created_at", reason.alias("reason"))
-    accepted = next_ids(judged.filter(F.col("reason").isNull()), [F.col("seq")], max_history_id)
-    refused = judged.filter(F.col("reason").isNotNull()).withColumn("id", F.lit(None).cast("bigint"))
-    return accepted.unionByName(refused).select(
+    new_id = F.when(F.col("reason").isNull(), id_by_seq(max_history_id, min_of(adjustments, "seq")))
+    return judged.withColumn("id", new_id).select(
         "seq", F.col("reason").isNull().alias("accepted"), "reason", "id", "product_id", "action",
         "quantity", "created_at")
 
@@ -218,16 +220,16 @@ j AS (
                    WHEN r.quantity IS NULL THEN 'missing_quantity' END AS reason
   FROM r LEFT JOIN products p ON p.id = r.product_id)
 SELECT seq, reason IS NULL AS accepted, reason,
-       CASE WHEN reason IS NULL THEN (SELECT max(id) FROM history)
-            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS id,
+       CASE WHEN reason IS NULL THEN (SELECT max(id) FROM history) + seq - (SELECT min(seq) FROM r) + 1 END AS id,
        product_id, action, quantity, created_at
 FROM j
 """
 
 
-def history_with_new_rows(history: DataFrame, new_rows: DataFrame, max_history_id: int | Column) -> DataFrame:
+def history_with_new_rows(history: DataFrame, new_rows: DataFrame, max_history_id: int | Column,
+                          first_seq: int | Column) -> DataFrame:
     """The ledger with new rows appended, ids above every existing id in seq order."""
-    numbered = next_ids(new_rows, [F.col("seq")], max_history_id)
+    numbered = new_rows.withColumn("id", id_by_seq(max_history_id, first_seq))
     cols = ("id", "user_id", "product_id", "action", "quantity", "notes", "contact_person",
             "price_per_unit", "date", "created_at")
     return history.select(*cols).unionByName(numbered.select(*cols))
@@ -265,9 +267,7 @@ walk AS (
                        WHEN k.action NOT IN ({moves}) THEN 'invalid_action'
                        WHEN k.quantity IS NULL OR k.quantity <= 0 THEN 'invalid_quantity'
                        WHEN k.action = 'stock_out' AND k.quantity > w.bal THEN 'insufficient_stock'
-                       WHEN k.contact_person IS NULL OR {blank} THEN 'missing_contact'
-                       WHEN k.action = 'stock_in' AND w.bal + k.quantity > 2147483647
-                         THEN 'quantity_overflow' END AS reason) s)
+                       WHEN k.contact_person IS NULL OR {blank} THEN 'missing_contact' END AS reason) s)
 SELECT w.seq, w.product_id, k.action, k.quantity, w.reason IS NULL AS accepted, w.reason,
        w.bal AS balance_after, k.user_id, k.notes, k.contact_person, k.date, k.price_per_unit,
        k.catalogue_price, k.created_at
@@ -307,7 +307,7 @@ WITH v AS ({_walk_sql("TRUE", "'stock_in', 'stock_out'")})
 SELECT id, user_id, product_id, action, quantity, notes, contact_person, price_per_unit, date, created_at
 FROM history
 UNION ALL
-SELECT (SELECT max(id) FROM history) + row_number() OVER (ORDER BY seq) AS id, user_id, product_id, action,
+SELECT (SELECT max(id) FROM history) + seq - (SELECT min(seq) FROM adjustments) + 1 AS id, user_id, product_id, action,
        quantity,
        CASE WHEN notes IS NULL OR notes = '' THEN
          CASE WHEN action = 'stock_in' THEN 'Stock added' ELSE 'Stock removed' END ELSE notes END AS notes,

@@ -4,7 +4,8 @@ Each job reads a store folder, computes its results once, writes them to a
 new output folder and returns the path of its main result.  Results that feed
 several outputs are written first and read back, so every output derives
 from one materialised table and a lost executor never makes two outputs
-disagree.
+disagree.  Appending to a ledger is always the last step: a job that failed
+before it can be run again without doubling rows.
 """
 
 from __future__ import annotations
@@ -94,21 +95,20 @@ def stock_out(spark: SparkSession, folder: str, out: str, as_of: dt.datetime = D
 def append_history(spark: SparkSession, folder: str, out: str, ledger_path: str | None = None) -> str:
     """Append checked incoming entries to the ledger and write the refused ones with reasons.
 
-    The accepted entries keep the ids judged against the store's history; with
-    ``ledger_path`` they are appended to that month-laid-out ledger.
+    The accepted entries get ids above those of the ledger they are appended
+    to: the month-laid-out one at ``ledger_path``, or a new one under ``out``.
     """
     s = store(spark, folder)
+    if ledger_path is None:
+        ledger_path = f"{out}/ledger"
+        writers.write_ledger(s.history, ledger_path)
+    newest = max_of(writers.read_ledger(spark, ledger_path), "id")
     judged_path = f"{out}/judged"
-    writers.write_table(stock.append_history(s.adjustments, s.history, s.products, max_of(s.history, "id")),
-                        judged_path)
+    writers.write_table(stock.append_history(s.adjustments, s.history, s.products, newest), judged_path)
     judged = spark.read.parquet(judged_path)
     details = stock.distinct_requests(s.adjustments).drop("product_id", "action", "quantity", "created_at")
-    accepted = judged.filter("accepted").join(details, "seq").select(*HISTORY_COLUMNS)
-    if ledger_path is None:
-        writers.write_ledger(s.history.unionByName(accepted), f"{out}/ledger")
-    else:
-        writers.append_ledger(accepted, ledger_path)
     writers.write_table(judged.filter("NOT accepted").join(details, "seq"), f"{out}/refused")
+    writers.append_ledger(judged.filter("accepted").join(details, "seq").select(*HISTORY_COLUMNS), ledger_path)
     return judged_path
 
 
@@ -132,10 +132,10 @@ def import_products(spark: SparkSession, folder: str, out: str, export_layout: b
     new_products = imported.withColumn("updated_at", F.col("created_at")).select(*changes.PRODUCT_COLUMNS)
     writers.write_table(s.products.unionByName(new_products), f"{out}/products")
     opening = changes.opening_ledger_rows(new_products).withColumn("seq", F.col("product_id"))
-    _append_to_ledger(spark, s.history, opening, out, ledger_path)
     issues = judged.select("file_name", "row_number", F.explode("issues").alias("issue"))
     writers.write_table(issues, f"{out}/issues")
     writers.write_table(exchange.import_summary(files, s.categories, s.locations, layout), f"{out}/summary")
+    _append_to_ledger(spark, s.history, opening, out, ledger_path)
     return f"{out}/imported"
 
 
@@ -187,9 +187,9 @@ def patch_products(spark: SparkSession, folder: str, out: str, as_of: dt.datetim
                       F.lit(None).cast("decimal(10,2)").alias("price_per_unit"),
                       F.lit(None).cast("timestamp").alias("date"),
                       F.lit(as_of).cast("timestamp").alias("created_at")))
-    _append_to_ledger(spark, s.history, logged, out, ledger_path)
     writers.write_table(changes.judge_patches(s.product_patches, s.products).filter("reason IS NOT NULL"),
                         f"{out}/refused")
+    _append_to_ledger(spark, s.history, logged, out, ledger_path)
     return f"{out}/products"
 
 
@@ -232,8 +232,8 @@ def create_products(spark: SparkSession, folder: str, out: str, drafts: DataFram
     new_products = changes.created_products_rows(judged, drafts)
     writers.write_table(s.products.unionByName(new_products), f"{out}/products")
     opening = changes.opening_ledger_rows(new_products).withColumn("seq", F.col("product_id"))
-    _append_to_ledger(spark, s.history, opening, out, ledger_path)
     writers.write_table(judged.filter("NOT accepted").select("seq", "reason"), f"{out}/refused")
+    _append_to_ledger(spark, s.history, opening, out, ledger_path)
     return judged_path
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.ids import max_of
+from ..functions.ids import max_of, min_of
 from ..operators import stock
 from .reads import store
 
@@ -49,4 +49,4 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     s = store(spark, folder)
     verdicts = stock.judge_in_order(s.adjustments, s.products)
     rows = stock.request_ledger_rows(verdicts, s.adjustments)
-    return stock.history_with_new_rows(s.history, rows, max_of(s.history, "id"))
+    return stock.history_with_new_rows(s.history, rows, max_of(s.history, "id"), min_of(s.adjustments, "seq"))

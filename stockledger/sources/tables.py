@@ -99,8 +99,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one store table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one store table with its explicit schema.
+
+    A products table that a batch has published holds 64-bit quantities.
+    """
+    path, schema = table_path(folder, name), SCHEMAS[name]
+    if name == "products" and spark.read.parquet(path).schema["quantity"].dataType == _LONG:
+        schema = T.StructType([T.StructField(f.name, _LONG if f.name == "quantity" else f.dataType) for f in schema])
+    return spark.read.schema(schema).parquet(path)
 
 
 class Store:

@@ -24,9 +24,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def ledger_layout(rows: DataFrame) -> DataFrame:
-    """Ledger rows with their month key, clustered by month and product."""
+    """Ledger rows with their month key, clustered by month and product.
+
+    Ranges of month, product and id spread a month, and a busy product in it,
+    over many tasks and files.
+    """
     return (rows.withColumn(LEDGER_PARTITION, F.date_format("created_at", "yyyy-MM"))
-            .repartition(LEDGER_PARTITION)
+            .repartitionByRange(LEDGER_PARTITION, "product_id", "id")
             .sortWithinPartitions(LEDGER_PARTITION, "product_id", "id"))
 
 

@@ -116,8 +116,6 @@ def brute_force_guard(opening: dict[int, int], rows):
             reason = "insufficient_stock"
         elif contact is None or contact.strip() == "":
             reason = "missing_contact"
-        elif action == "stock_in" and balance[pid] + qty > 2_147_483_647:
-            reason = "quantity_overflow"
         else:
             reason = None
             balance[pid] += qty if action == "stock_in" else -qty

@@ -107,7 +107,8 @@ def test_stream_equals_batch_across_restarts(spark, out_dir):
     batch = sorted(tuple(r) for r in stock.apply_adjustments(batch_input, products).collect())
     assert streamed == batch
     assert len(streamed) == 9
-    assert [r[5] for r in streamed if r[0] == 9] == ["quantity_overflow"]
+    # A balance may pass 32 bits.
+    assert [r[4:7] for r in streamed if r[0] == 9] == [(True, None, 2_147_483_648 + streamed[1][6])]
     ledger_rows = stream_adj.read_ledger_rows(spark, out)
     assert ledger_rows.count() == sum(1 for r in streamed if r[4])
 
@@ -227,3 +228,26 @@ def test_second_batch_appends_to_the_existing_ledger(spark, sf0001, out_dir):
     assert rows.select("id").distinct().count() == rows.count()
     assert not glob.glob(f"{out_dir}/second/ledger")
     assert after_first > s.history.count()
+
+
+def test_ledger_appends_keep_ids_unique_and_spread_months(spark, sf0001, out_dir):
+    ledger = publish.write_tables(spark, sf0001, f"{out_dir}/first")
+    files = set(glob.glob(f"{ledger}/month=*/*.parquet"))
+    publish.append_history(spark, sf0001, f"{out_dir}/second", ledger_path=ledger)
+    publish.import_products(spark, sf0001, f"{out_dir}/third", ledger_path=ledger)
+    ids = [r.id for r in writers.read_ledger(spark, ledger).select("id").collect()]
+    assert len(ids) == len(set(ids))
+    assert files <= set(glob.glob(f"{ledger}/month=*/*.parquet"))
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, out_dir):
+    rows = spark.range(20_000).selectExpr(
+        "id", "'u' AS user_id", "7L AS product_id", "'stock_in' AS action", "1 AS quantity", "'' AS notes",
+        "'' AS contact_person", "1.0BD AS price_per_unit", "TIMESTAMP '2026-01-02' AS date",
+        "TIMESTAMP '2026-01-02' AS created_at")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"  # would join these small partitions again
+    spark.conf.set(merge, "false")
+    try:
+        assert writers.ledger_layout(rows).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(merge, "true")
