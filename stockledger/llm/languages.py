@@ -99,6 +99,8 @@ class LanguageModel:
         self.languages = languages
         size = len(languages)
         self.tables = []
+        if not size:
+            return
         seen = Words(words)
         word_of = np.searchsorted(seen.starts, np.arange(len(seen.points)), side="right") - 1
         for slot, inside in seen.slots():

@@ -117,8 +117,8 @@ class WordEncoder:
         pool.flat, pool.starts, pool.lengths = self.pool, self.starts, self.sizes
         return pool.take(at[coded.indices.to_numpy(zero_copy_only=False)])
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """Ids of each text, as the tokenizer gives them without special tokens; null is empty."""
+    def encode_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, Ragged]:
+        """(words, dictionary-encoded; where each text's words begin; ids of each word)."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary
@@ -136,10 +136,13 @@ class WordEncoder:
         pair = np.arange(2 * len(distinct)).reshape(2, -1).T.ravel()  # stem 0, tail 0, stem 1, tail 1, ...
         both = Ragged(np.concatenate([head.flat, tail.flat]), np.concatenate([head.lengths, tail.lengths])).take(pair)
         by_word = Ragged(both.flat, both.lengths.reshape(-1, 2).sum(axis=1))
-        ids = by_word.take(coded.indices.to_numpy(zero_copy_only=False))
         bounds = words.offsets.to_numpy()
-        ends = np.concatenate([[0], ids.ends])[bounds - bounds[0]]
-        return Ragged(ids.flat, np.diff(ends))
+        return coded, bounds - bounds[0], by_word.take(coded.indices.to_numpy(zero_copy_only=False))
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """Ids of each text, as the tokenizer gives them without special tokens; null is empty."""
+        _, bounds, ids = self.encode_words(texts)
+        return Ragged(ids.flat, np.diff(np.concatenate([[0], ids.ends])[bounds]))
 
 
 @lru_cache(maxsize=1)
