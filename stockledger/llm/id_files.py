@@ -24,7 +24,7 @@ from .workers import import_on_workers, table, text_or_empty, tokenizer_path
 
 END_ID = 2
 FRAME_IDS = 4_000_000
-ROWS = 2000
+ROWS = 1000
 FRAME = "part int, frame int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, ids binary"
 
 

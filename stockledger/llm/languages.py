@@ -47,7 +47,7 @@ TABLE_BITS = 16
 SWITCH_PENALTY = 12.0
 # A script counts as a language's own from this share of its letters.
 SCRIPT_SHARE = 0.02
-ROWS = 5000
+ROWS = 2000
 ADDED = "lang_pred string, score double, spans array<struct<lang: string, first_word: int, words: int>>"
 SPACE = 32
 

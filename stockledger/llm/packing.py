@@ -35,7 +35,7 @@ END_ID = 1
 LEAST_CUT = 16
 BLOCK_TOKENS = 4_000_000
 SLOTS_PER_STEP = 8
-ENCODE_ROWS = 2000
+ENCODE_ROWS = 1000
 
 SCHEMA = ("{id} {type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, context int, step_id bigint")

@@ -22,7 +22,7 @@ TAIL = '.,!?;:#*%&$)"'
 LAST = "[0-9A-Za-zÀ-ÖØ-öø-ÿ]$"
 LATIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 # Distinct words a worker remembers before it starts afresh (about 150 bytes each).
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 _CHUNK = 64
 
 

@@ -25,7 +25,7 @@ from .workers import import_on_workers, table, text_or_empty, tokenizer_path
 GROUP = ["source", "lang", "tokenizer_version"]
 SUMS = "source string, lang string, tokenizer_version string, documents bigint, tokens bigint, batch string, run string"
 COMMITS = "batch string, run string"
-ROWS = 2000
+ROWS = 1000
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
