@@ -4,7 +4,7 @@ A frame holds up to a few million 16-bit ids:
 
     magic "IDF1", count of ids, ids per block, bytes of the id table   (4 little-endian 32-bit fields)
     id table: zlib-packed 16-bit shares of 65,536, one per id          (order 0)
-    per block: 16-bit words of its code, CRC-32 of its ids             (two 32-bit fields each)
+    per block: 32-bit words of its code, CRC-32 of its ids             (two 32-bit fields each)
     the blocks' code words
 
 Inside a block the last one and two ids each predict the next one.  The coder
@@ -21,72 +21,76 @@ import zlib
 import numpy as np
 
 MAGIC = 0x31464449
-BLOCK = 4096
+BLOCK = 1024
 TOTAL_BITS = 16
 TOTAL = 1 << TOTAL_BITS
-SLOTS = 1024  # remembered contexts per order and block
+SLOTS = 128  # remembered contexts per order and block; more of them would not fit a core's cache
 STATES = 4  # successes in a row that a context remembers
 LEAST_TABLE_SHARE = 2048
-LEAST_CHANCE = 32  # keeps both predictions codable
+# Bounds of a prediction's chance: both predictions and the id table stay codable.
+LEAST_CHANCE = np.int32(32)
+MOST_CHANCE = np.int32(TOTAL - LEAST_TABLE_SHARE - 32)
 RATE = 4
 U = np.uint64
+WORD = U(1 << 32)
 
 
 class Predictor:
-    """Order-1 and order-2 predictions of the next id, for many blocks at once."""
+    """Order-2 and order-1 predictions of the next id (row 0 and row 1), for many blocks at once."""
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks, dtype=np.int32)
+        places = np.arange(2 * blocks).reshape(2, blocks)
+        self.slots, self.states = places * SLOTS, places * STATES
         # Per order, block and context: the id seen last, and above its 16 bits its successes in a row.
-        self.seen = [np.zeros(blocks * SLOTS, dtype=np.int32) for _ in range(2)]
+        self.seen = np.zeros(2 * blocks * SLOTS, dtype=np.int32)
         # Chance that a prediction holds, by order, block and successes.
-        self.chance = [np.tile(np.array([2000, 16000, 30000, 45000], dtype=np.int32), blocks) for _ in range(2)]
-        self.last = np.zeros(blocks, dtype=np.int32)
-        self.before = np.zeros(blocks, dtype=np.int32)
+        self.chance = np.tile(np.array([2000, 16000, 30000, 45000], dtype=np.int32), 2 * blocks)
+        self.context = np.zeros((2, blocks), dtype=np.int64)
 
     def predict(self, n: int):
         """For the first ``n`` blocks: (order-2 id, its share, order-1 id, its share)."""
-        one = self.last[:n] * np.int32(24421)
-        two = one ^ (self.before[:n] * np.int32(30011))
-        first = self.rows[:n] * SLOTS
-        self.at = [first + ((mixed >> 5) & (SLOTS - 1)) for mixed in (two, one)]
-        found = [seen.take(at) for seen, at in zip(self.seen, self.at)]
-        self.guess = [f & (TOTAL - 1) for f in found]
-        self.streak = [f >> TOTAL_BITS for f in found]
-        self.state = [self.rows[:n] * STATES + streak for streak in self.streak]
-        self.odds = [chance.take(state) for chance, state in zip(self.chance, self.state)]
-        high = np.clip(self.odds[0], LEAST_CHANCE, TOTAL - 2 * LEAST_TABLE_SHARE)
-        low = (TOTAL - LEAST_TABLE_SHARE - high) * (np.maximum(self.odds[1], LEAST_CHANCE) >> 2) >> (TOTAL_BITS - 2)
+        self.at = self.slots[:, :n] + ((self.context[:, :n] >> 5) & (SLOTS - 1))
+        self.found = self.seen[self.at]
+        self.guess = self.found & (TOTAL - 1)
+        self.state = self.states[:, :n] + (self.found >> TOTAL_BITS)
+        self.odds = self.chance[self.state]
+        high, low = self.odds
+        low = (MOST_CHANCE + LEAST_CHANCE - high) * (low >> 2) >> (TOTAL_BITS - 2)
         return self.guess[0], high.astype(U), self.guess[1], np.maximum(low, 1).astype(U)
 
     def update(self, ids: np.ndarray) -> None:
-        missed = None
-        for order in (0, 1):
-            right = self.guess[order] == ids
-            step = (right * np.int32(TOTAL - 1) - self.odds[order]) >> RATE
-            if missed is not None:
-                step *= missed  # the order-1 share is only at stake where order 2 failed
-            missed = ~right
-            self.chance[order][self.state[order]] = self.odds[order] + step
-            streak = np.minimum(self.streak[order] + 1, STATES - 1) * right
-            self.seen[order][self.at[order]] = ids | (streak << TOTAL_BITS)
+        right = self.guess == ids
+        step = (np.where(right, MOST_CHANCE, LEAST_CHANCE) - self.odds) >> RATE
+        step[1] *= ~right[0]  # the order-1 share is only at stake where order 2 failed
+        self.chance[self.state] = self.odds + step
+        top = ids + ((STATES - 1) << TOTAL_BITS)
+        self.seen[self.at] = np.where(right, np.minimum(self.found + TOTAL, top), ids)
         n = len(ids)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
+        one = ids * np.int64(24421)
+        # The last id's product, times an odd number, stands for the id before.
+        np.bitwise_xor(self.context[1, :n] * 5, one, out=self.context[0, :n])
+        self.context[1, :n] = one
 
 
 def _settle(low: np.ndarray, width: np.ndarray, shift) -> None:
-    """Shift out 16 bits of every block whose top bits are settled, until none is left."""
-    rows = np.flatnonzero(((low ^ (low + width)) < U(1 << 48)) | (width < U(1 << 32)))
-    while len(rows):
+    """Shift 32 bits out of every block whose range has become narrower than that."""
+    rows = np.flatnonzero(width < WORD)
+    if len(rows):
         a, w = low[rows], width[rows]
-        # A narrow range across a border is cut at the border, so no carry can reach words already written.
-        open_ = (a ^ (a + w)) >= U(1 << 48)
-        w = np.where(open_, (~a + U(1)) & U((1 << 32) - 1), w)
+        # A range across a border keeps its larger side, so no carry can reach words already written.
+        first = WORD - (a & (WORD - U(1)))
+        across, upper = first < w, w > first + first
+        a += np.where(upper, first, U(0))
+        w = np.where(across, np.maximum(first, w - np.minimum(first, w)), w)
         shift(rows, a)
-        a, w = a << U(16), w << U(16)
-        low[rows], width[rows] = a, w
-        rows = rows[((a ^ (a + w)) < U(1 << 48)) | (w < U(1 << 32))]
+        low[rows], width[rows] = a << U(32), w << U(32)
+
+
+def _split(width: np.ndarray, high: np.ndarray, middle: np.ndarray) -> tuple:
+    """A range's parts: (one share of it, end of order 2, end of order 1, one share of the id table's part)."""
+    unit = width >> U(TOTAL_BITS)
+    taken = high + middle
+    return unit, unit * high, unit * taken, (unit * (U(TOTAL) - taken)) >> U(TOTAL_BITS)
 
 
 def _shares(ids: np.ndarray) -> np.ndarray:
@@ -118,11 +122,11 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     grid = np.ascontiguousarray(grid.reshape(blocks, block).T)
     model = Predictor(blocks)
     low, width = np.zeros(blocks, dtype=U), np.full(blocks, (1 << 64) - 1, dtype=U)
-    code = np.zeros((blocks, 3 * min(block, len(ids)) + 8), dtype="<u2")
+    code = np.zeros((blocks, min(block, len(ids)) + 2), dtype="<u4")  # an id takes 22 bits at most
     used = np.zeros(blocks, dtype=np.int64)
 
     def shift(rows: np.ndarray, a: np.ndarray) -> None:
-        code[rows, used[rows]] = a >> U(48)
+        code[rows, used[rows]] = a >> U(32)
         used[rows] += 1
 
     shares = shares.astype(U)
@@ -131,16 +135,14 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
         now = grid[t, :n]
         two, high, one, middle = model.predict(n)
         hit_two, hit_one = two == now, one == now
-        unit = width[:n] >> U(TOTAL_BITS)
-        taken = high + middle
-        fine = (unit * (U(TOTAL) - taken)) >> U(TOTAL_BITS)
-        low[:n] += np.where(hit_two, U(0), np.where(hit_one, unit * high, unit * taken + fine * before.take(now)))
-        width[:n] = np.where(hit_two, unit * high, np.where(hit_one, unit * middle, fine * shares.take(now)))
+        unit, upto_two, upto_one, fine = _split(width[:n], high, middle)
+        low[:n] += np.where(hit_two, U(0), np.where(hit_one, upto_two, upto_one + fine * before[now]))
+        width[:n] = np.where(hit_two, upto_two, np.where(hit_one, unit * middle, fine * shares[now]))
         _settle(low[:n], width[:n], shift)
         model.update(now)
-    for _ in range(4):
+    for _ in range(2):
         shift(np.arange(blocks), low)
-        low <<= U(16)
+        low <<= U(32)
     sums = [zlib.crc32(ids[k * block:(k + 1) * block].astype("<u4").tobytes()) for k in range(blocks)]
     head = np.array([MAGIC, len(ids), block, len(table)], dtype="<u4").tobytes()
     index = np.stack([used, np.array(sums)], axis=1).astype("<u4").tobytes()
@@ -162,32 +164,35 @@ def decode(frame: bytes) -> np.ndarray:
     shares = shares.astype(U)
     blocks, rest = _blocks(count, block)
     index = np.frombuffer(frame, dtype="<u4", count=2 * blocks, offset=16 + size).reshape(-1, 2).astype(np.int64)
-    words = np.append(np.frombuffer(frame[16 + size + 8 * blocks:], dtype="<u2").astype(U), np.zeros(8, dtype=U))
+    words = np.append(np.frombuffer(frame[16 + size + 8 * blocks:], dtype="<u4").astype(U), np.zeros(2, dtype=U))
     place = np.cumsum(index[:, 0]) - index[:, 0]
     model = Predictor(blocks)
     low, width = np.zeros(blocks, dtype=U), np.full(blocks, (1 << 64) - 1, dtype=U)
     code = np.zeros(blocks, dtype=U)
 
     def shift(rows: np.ndarray, a: np.ndarray | None = None) -> None:
-        code[rows] = (code[rows] << U(16)) | words[np.minimum(place[rows], len(words) - 1)]
+        code[rows] = (code[rows] << U(32)) | words[np.minimum(place[rows], len(words) - 1)]
         place[rows] += 1
 
-    for _ in range(4):
+    for _ in range(2):
         shift(np.arange(blocks))
     grid = np.zeros((block, blocks), dtype=np.uint16)
     for t in range(block if blocks > 1 else rest):
         n = blocks if t < rest else blocks - 1
         two, high, one, middle = model.predict(n)
-        unit = width[:n] >> U(TOTAL_BITS)
-        taken = high + middle
-        fine = (unit * (U(TOTAL) - taken)) >> U(TOTAL_BITS)
+        unit, upto_two, upto_one, fine = _split(width[:n], high, middle)
         offset = code[:n] - low[:n]
-        hit_two = offset < unit * high
-        hit_one = ~hit_two & (offset < unit * taken)
-        listed = np.where(hit_two | hit_one, U(0), offset - unit * taken) // fine
-        now = np.where(hit_two, two, np.where(hit_one, one, id_at.take(np.minimum(listed, U(TOTAL - 1)).astype(np.int64))))
-        low[:n] += np.where(hit_two, U(0), np.where(hit_one, unit * high, unit * taken + fine * before.take(now)))
-        width[:n] = np.where(hit_two, unit * high, np.where(hit_one, unit * middle, fine * shares.take(now)))
+        now = np.where(offset < upto_two, two, one)
+        start = np.where(offset < upto_two, U(0), upto_two)
+        size = np.where(offset < upto_two, upto_two, unit * middle)
+        listed = np.flatnonzero(offset >= upto_one)
+        share, begin = fine[listed], upto_one[listed]
+        found = id_at[np.minimum((offset[listed] - begin) // share, U(TOTAL - 1)).view(np.int64)]
+        now[listed] = found
+        start[listed] = begin + share * before[found]
+        size[listed] = share * shares[found]
+        low[:n] += start
+        width[:n] = size
         _settle(low[:n], width[:n], shift)
         model.update(now)
         grid[t, :n] = now
