@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ordering import with_position
@@ -21,6 +21,22 @@ def next_ids(df: DataFrame, order: Sequence[Column], above: int | Column, name:
     return positioned.withColumn(name, F.col("_new_pos") + F.lit(above)).drop("_new_pos")
 
 
+def next_ids_by_group(df: DataFrame, group: str, order: str, above: int | Column, name: str = "id") -> DataFrame:
+    """Number rows ``above + 1, above + 2, ...`` by (group, order), without sorting all rows.
+
+    For groups that fit a task, such as the records of one file: a row's id is
+    the number of rows in earlier groups plus its place in its own.  Only the
+    groups' counts, one narrow row each, are put in one order.  Null is a
+    group of its own and comes first.
+    """
+    sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_group", (F.sum("_n").over(Window.orderBy("_group")) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return (df.withColumn("_place", place).join(offsets, F.col(group).eqNullSafe(F.col("_group")))
+            .withColumn(name, F.col("_before") + F.col("_place") + F.lit(above))
+            .drop("_group", "_before", "_place"))
+
+
 def max_of(df: DataFrame, column: str) -> Column:
     """Largest value of an integer column (0 for an empty table), as a scalar subquery."""
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()

@@ -7,7 +7,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
-from stockledger.functions.ids import uuid_from
+from stockledger.functions.ids import next_ids_by_group, uuid_from
 from stockledger.functions.numbers import lenient_int, lenient_money
 from stockledger.functions.text import (blank_text, csv_field, is_blank, js_trim, like_contains,
                                         short_number_text)
@@ -73,3 +73,11 @@ def test_uuid_shape_and_determinism(spark):
     again = [r[0] for r in df.select(uuid_from(F.col("f"), F.col("r"), namespace="category")).collect()]
     assert ids == again and len(set(ids)) == 2
     assert all(len(i) == 36 and [len(p) for p in i.split("-")] == [8, 4, 4, 4, 12] for i in ids)
+
+
+def test_ids_by_group_are_dense_and_ordered(spark):
+    rows = spark.createDataFrame([("b", 2), ("a", 5), (None, 1), ("b", 1), ("a", 3), ("b", 1)], "file string, row int")
+    numbered = next_ids_by_group(rows, "file", "row", 10).orderBy("id")
+    assert [tuple(r) for r in numbered.collect()] == [
+        (None, 1, 11), ("a", 3, 12), ("a", 5, 13), ("b", 1, 14), ("b", 1, 15), ("b", 2, 16)]
+    assert next_ids_by_group(rows.limit(0), "file", "row", 10).count() == 0
