@@ -246,8 +246,15 @@ def identify_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents in which a learnt language is found; only texts without one go."""
+    """Keep the documents in which a learnt language is found; only texts without one go.
+
+    When no document has a label, no language is learnt, and every text with a
+    letter stays.
+    """
     import_on_workers(spark)
+    model = fit(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.filter(text_or_empty().rlike(r"\p{L}"))
     found = identify(docs.withColumn("_source_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-                     .select("_source_row", "text"), fit(docs.select("text", "lang")))
+                     .select("_source_row", "text"), model)
     return found.filter(F.col("lang_pred") != UNKNOWN).select("_source_row.*")

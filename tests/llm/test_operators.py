@@ -83,6 +83,13 @@ def test_languages_are_told_apart(odd_docs):
     assert [s.lang for s in spans] == ["en", "de"] and abs(spans[0].words - 30) <= 1
 
 
+def test_unlabelled_texts_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = languages.with_known_language(spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns
+    assert kept.count() == odd_docs.count() - 3  # the null, the empty and the blank text
+
+
 def plain_links(docs) -> dict:
     grams = {}
     for r in docs.filter("doc_id IS NOT NULL").collect():
