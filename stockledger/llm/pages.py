@@ -21,14 +21,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from .workers import import_on_workers, table, text_or_empty
 
-# Comments, elements without readable text, tags with well-formed or broken attributes, and declarations.
+# Values may be quoted and of any length.  A quote that nothing closes is an ordinary character, so every tag ends at
+# the page's last bracket at the latest, and no part of a page is read again for each tag.
+VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+ATTRIBUTES = rf"(?:[^>=]++|{VALUE})*+"
+# Comments, elements without readable text, tags, and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|template|iframe|noembed|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+'){0,1000}+)>"""
-    r"|</?(?P<broken>[a-z][^\s/<>]*+)[^<>]*+>|<[!?/][^<>]*+>", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+    rf"|<(?P<raw>script|style|title|textarea|template|iframe|noembed|xmp)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{ATTRIBUTES})>"
+    r"|<[!?/][^<>]*+>", re.S | re.I)
+ATTRIBUTE = re.compile(rf"([^\s=/]++)\s*+({VALUE})?+")
+NAMING = ("class", "id", "role", "aria-label")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset(
@@ -151,9 +156,12 @@ def is_article(tree, features: tuple) -> bool:
 def container(tag: str, attributes: str) -> str:
     """What an element's name and attributes make of its content: article, header, around, comments or nothing."""
     if attributes:
-        if HIDDEN.search(attributes):
+        own: dict[str, str] = {}
+        for name, value in ATTRIBUTE.findall(attributes):
+            own.setdefault(name.lower(), value[1:].strip().strip("\"'"))
+        if "hidden" in own or own.get("aria-hidden", "").lower() == "true" or INVISIBLE.search(own.get("style", "")):
             return "around"
-        names = {part.lower() for match in NAMES.findall(attributes) for part in PARTS.findall("".join(match))}
+        names = {part.lower() for name in NAMING if name in own for part in PARTS.findall(own[name])}
         if names & COMMENT_NAMES:
             return "comments"
         if names & AROUND_NAMES and tag not in ("html", "body", *ARTICLE):
@@ -197,11 +205,10 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         if match.start() > at:
             keep(page[at:match.start()])
         at = match.end()
-        tag = match["tag"] or match["broken"]
-        if not tag:
+        if not match["tag"]:
             continue
-        tag = tag.lower()
-        ends = match["end"] == "/" or match[0].startswith("</")
+        tag = match["tag"].lower()
+        ends = match["end"] == "/"
         if tag == "a":
             in_link = not ends
         if tag == "br":
@@ -220,14 +227,14 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
                         del opened[depth]
                     break
         else:
-            kind = container(tag, match["attributes"] or "")
+            kind = container(tag, match["attributes"])
             if kind or tag in BLOCKS:
                 flush()
             if tag in BLOCKS:
                 if opened and opened[-1][0] == "p" or tag == "p" and any(name == "p" for name, _ in opened):
                     while opened.pop()[0] != "p":  # a paragraph holds no blocks, so its end was left out
                         pass
-            if tag not in VOID and not (match["attributes"] or "").endswith("/"):
+            if tag not in VOID and not match["attributes"].endswith("/"):
                 opened.append((tag, kind))
     if at < len(page):
         keep(page[at:])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -137,6 +138,25 @@ def test_page_keeps_only_the_article(spark):
         1: "Title & more\nOne two three\nShort.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("quote", ["'", '"'])
+def test_tags_with_long_values_are_read_whole(quote):
+    # Invented pages.
+    value = quote + "<p>no page text, class=x > " * 1000 + quote
+    page = f"<article><p>Text.</p><div data-state={value} class=sidebar>Advert</div><p data-x={value}>More.</p></article>"
+    assert pages.main_text(page, pages.article_tree()) == "Text.\nMore."
+    many = "<article " + " ".join(f"data-{i}={quote}>{quote}" for i in range(3000)) + "><p>Text.</p></article>"
+    assert pages.main_text(many, pages.article_tree()) == "Text."
+
+
+def test_unclosed_quotes_end_with_their_tag():
+    # Invented pages.
+    assert pages.main_text("<article><p class='x>Text.</p><p>More.</p></article>", pages.article_tree()) == "Text.\nMore."
+    hostile = "<article>" + "<a b='\">" * 200_000 + "<p>Text.</p></article>"
+    start = time.perf_counter()
+    pages.text_blocks(hostile)
+    assert time.perf_counter() - start < 20
+
+
 def test_fingerprints_survive_small_edits(odd_docs):
     known = fingerprints.lexicon(odd_docs.select(F.coalesce("text", F.lit("")).alias("text")), 0.0, 1.0)
     text = " ".join(f"word{i} wort{i + 1} cat oven" for i in range(0, 60, 2))
