@@ -1,12 +1,12 @@
 """Find all document pairs whose word n-grams overlap, with a MinHash LSH forest.
 
 1. Equal texts form a class; one text stands for each.
-2. Every text gets a MinHash signature.  Each tree of the forest orders the
+2. Every text gets a MinHash signature.  Each tree of the forest reads the
    signatures as a prefix trie, starting at a different place.
-3. In each tree a text is matched with the rows that share its longest
-   prefixes, shortening the prefix until enough rows are met; rows whose
-   signatures agree well enough are joined into one group.  The number of
-   trees follows from the target recall.
+3. In each tree a text's prefix is shortened to the depth that the target
+   recall needs, and the text meets all rows under it, in blocks where they
+   are many; rows whose signatures agree well enough are joined into one
+   group.  The number of trees follows from the depth and the recall.
 4. All texts of a group are compared exactly, in blocks, so every link inside
    a group is found however many partners a text has.
 
@@ -32,15 +32,14 @@ from .workers import import_on_workers, table, text_or_empty, written
 WORDS = 5
 SIMILARITY = 0.8
 TARGET_RECALL = 0.999
-# Depth at which a tree has parted unrelated texts, for planning the number of trees.
+# Depth to which prefixes are shortened: unrelated texts have parted there.
 PREFIX = 4
 STEP = 6  # signature places between the starts of two trees
-NEIGHBOURS = 8  # rows met on each side before a prefix is no longer shortened
 # Signatures of a pair at the threshold agree at least this much, but for 1 pair in 10,000.
 DEVIATIONS = 4.0
 BLOCK_TEXTS = 1000
 BLOCK_BYTES = 16_000_000
-RARE = 24  # texts up to which an n-gram's pairs are listed rather than multiplied
+RARE = 24  # texts up to which the pairs of an n-gram or a prefix are listed one by one
 
 
 def trees_for(similarity: float, recall: float) -> int:
@@ -105,31 +104,89 @@ def _signer(places: int, n: int):
     return sign
 
 
-def _neighbours(agree: float):
-    """Edges between rows of one tree that lie close in its order and whose signatures agree."""
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+def _agreeing(marks: np.ndarray, start: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray,
+              block: np.ndarray, agree: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows of the same run (first row, rows) whose signatures agree at this share of places."""
+    least = agree * marks.shape[1]
+    pairs = [np.zeros((2, 0), dtype=np.int64)]
+    few = (size > 1) & (size <= RARE)
+    left = np.repeat((start + size)[few], size[few])  # end of each row's run
+    rows = left - np.concatenate([np.arange(n, 0, -1) for n in size[few]] or [left])
+    for step in range(1, RARE):
+        inside = rows + step < left
+        rows, left = rows[inside], left[inside]
+        near = rows[(marks[rows] == marks[rows + step]).sum(axis=1) >= least]
+        pairs.append(np.stack([near, near + step]))
+    for first, n in zip(start[size > RARE], size[size > RARE]):
+        run = slice(first, first + n)
+        one, two = (first + np.flatnonzero(block[run] == side[first]) for side in (low, high))
+        common = np.zeros((len(one), len(two)), dtype=np.min_scalar_type(marks.shape[1]))
+        for a, b in zip(marks[one].T.copy(), marks[two].T.copy()):
+            common += a[:, None] == b
+        a, b = np.nonzero(common >= least)
+        pairs.append(np.stack([one[a], two[b]]))
+    a, b = np.concatenate(pairs, axis=1)
+    return a, b
+
+
+def _meeting(agree: float):
+    """Edges between rows under one prefix whose signatures agree; a run of rows may span batches."""
+    def link(columns: list[np.ndarray]) -> pa.RecordBatch:
+        prefix, low, high, block, ids, marks = columns
+        start = _runs(prefix, low, high)
+        a, b = _agreeing(marks, start, np.diff(start, append=len(ids)), low, high, block, agree)
+        used, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        distinct, at = np.unique(ids[used], return_inverse=True)  # a text has a row under each of its prefixes
+        root = least_reachable(distinct, *at[ends].reshape(2, -1))
+        met = root != distinct
+        return pa.RecordBatch.from_arrays([pa.array(distinct[met]), pa.array(root[met])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tree = batch.column(0).to_numpy()
-            marks = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint8).reshape(len(tree), -1)
-            ids = batch.column(2).to_numpy()
-            if kept is not None:
-                tree, marks, ids = (np.concatenate(pair) for pair in zip(kept, (tree, marks, ids)))
-            kept = tree[-NEIGHBOURS:], marks[-NEIGHBOURS:], ids[-NEIGHBOURS:]
-            edges, linked = [], np.zeros(len(ids), dtype=bool)
-            for step in range(1, min(NEIGHBOURS + 1, len(ids))):
-                free = np.flatnonzero(~linked[:-step] & (tree[:-step] == tree[step:]))
-                near = free[(marks[free] == marks[free + step]).mean(axis=1) >= agree]
-                linked[near] = True  # the next match of a row leads on to the others
-                edges.append(np.stack([near, near + step]))
-            if edges:
-                root = least_reachable(ids, *np.concatenate(edges, axis=1))
-                met = root != ids
-                yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(root[met])], names=["a", "b"])
-
-    return link
+            marks = np.frombuffer(b"".join(batch.column(5).to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1)
+            columns = [*(c.to_numpy() for c in batch.columns[:5]), marks]
+            if held:
+                columns = [np.concatenate(pair) for pair in zip(held, columns)]
+            last = _runs(*columns[:3])[-1]
+            held = [c[last:] for c in columns]
+            if last:
+                yield link([c[:last] for c in columns])
+        if held:
+            yield link(held)
+
+    return run
+
+
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """First row of every run of equal keys."""
+    return np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0)))
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows (id, blocks) to all pairs of blocks of their key, as (low, high), and sort them by these.
+
+    Block i meets every block j: as the low side for j >= i, as the high side below.
+    """
+    kept = [c for c in rows.columns if c not in (key, "blocks")]
+    dealt = (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                     *kept))
+    return dealt.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
+
+
+def candidates(signed: DataFrame, trees: int, agree: float) -> DataFrame:
+    """Edges (a, b) that connect all rows (id, signature) which share a prefix in a tree and agree well enough."""
+    prefixes = F.array(*(F.xxhash64(F.lit(tree), F.substring("signature", tree * STEP + 1, PREFIX))
+                         for tree in range(trees)))
+    forest = signed.select(F.explode(prefixes).alias("prefix"), "id", "signature")
+    crowded = written(forest.groupBy("prefix").count().filter(F.col("count") > BLOCK_TEXTS)
+                      .select("prefix", F.ceil(F.col("count") / BLOCK_TEXTS).cast("int").alias("blocks")), "crowded")
+    rows = forest.join(crowded, "prefix", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return _in_blocks(rows, "prefix").mapInArrow(_meeting(agree), "a bigint, b bigint")
 
 
 def overlaps(hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -232,27 +289,16 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
              .select(F.col("doc_id").alias("id"), "mark", "text", "copies"))
     signed = written(texts.select("id", "text").mapInArrow(_signer(places, n), "id bigint, signature binary"),
                      "signatures")
-    turned = F.concat(F.expr(f"substring(signature, tree * {STEP} + 1)"),
-                      F.expr(f"substring(signature, 1, tree * {STEP})"))
-    forest = (signed.withColumn("tree", F.explode(F.array(*map(F.lit, range(trees)))))
-              .select("tree", turned.alias("prefix"), "id"))
     agree = similarity - DEVIATIONS * math.sqrt(similarity * (1 - similarity) / places)
-    edges = (forest.repartitionByRange("tree", "prefix", "id").sortWithinPartitions("tree", "prefix", "id")
-             .mapInArrow(_neighbours(agree), "a bigint, b bigint"))
-    groups = components(edges)
+    groups = components(candidates(signed, trees, agree))
 
     members = written(texts.join(groups, "id").select("id", "text", "copies", F.col("component").alias("group")),
                       "members")
     sizes = members.groupBy("group").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes"))
     blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Block i meets every block j: as the low side for j >= i, as the high side below.
-    dealt = (members.join(sizes.select("group", blocks.alias("blocks")), "group").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "id", "copies", "text"))
-    found = written(dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
-                    .mapInArrow(_comparer(similarity, n), "a bigint, b bigint, links bigint"), "links")
+    dealt = _in_blocks(members.join(sizes.select("group", blocks.alias("blocks")), "group")
+                       .select("group", "id", "copies", "text", "blocks"), "group")
+    found = written(dealt.mapInArrow(_comparer(similarity, n), "a bigint, b bigint, links bigint"), "links")
 
     joined = components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

@@ -111,6 +111,25 @@ def test_similar_documents_match_brute_force(odd_docs):
     assert shingle_join.without_similar(docs.sparkSession, docs, "").count() < docs.count() - 50
 
 
+@pytest.mark.parametrize("fillers", [20, 1200])
+def test_texts_meet_all_rows_under_their_prefix(spark, fillers):
+    # Made-up signatures: two that share a prefix in every tree, and many others that sort between them.
+    trees = shingle_join.trees_for(0.8, 0.999)
+    rng = np.random.default_rng(2)
+    pair = rng.integers(0, 256, (trees, shingle_join.STEP), dtype=np.uint8)
+    rows = []
+    for last in (0, 255):
+        pair[:, shingle_join.PREFIX:] = last
+        rows.append((len(rows), pair.tobytes()))
+    for tree in range(trees if fillers < 100 else 1):
+        for _ in range(fillers):
+            other = rng.integers(0, 256, pair.shape, dtype=np.uint8)
+            other[tree] = [*pair[tree, :shingle_join.PREFIX], *[128] * (shingle_join.STEP - shingle_join.PREFIX)]
+            rows.append((len(rows), other.tobytes()))
+    signed = spark.createDataFrame(rows, "id bigint, signature binary")
+    assert {tuple(r) for r in shingle_join.candidates(signed, trees, 0.6).collect()} == {(1, 0)}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(5, 8))
