@@ -7,12 +7,14 @@ import math
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockledger.llm import (fingerprints, id_codec, id_files, languages, mixing, packing, pages, scoring, shingle_join,
                              token_totals, vector_join)
+from stockledger.llm.subwords import encoder
 from stockledger.llm.workers import tokenizer_path
 from stockledger.session import new_work_path
 
@@ -207,6 +209,23 @@ def test_scores_count_exactly_and_beat_counts_alone(odd_docs):
     assert rows[1].train_tokens == sum(len((r.text or "").split()) + 1 for r in learnt)
 
 
+def test_context_is_learnt_from_all_texts(spark):
+    # Invented texts: the first says nothing of what follows "left" and "right", all others do.
+    path = tokenizer_path()
+    texts = [f"{a} {b} " * 400 for _ in range(300) for a, b in (("left", "cat"), ("right", "oven"))]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    ids = encoder(path).encode(pa.array(["left cat right oven", "left cat " * 20, "left oven " * 20]))
+    model = scoring.learn_context(training, ["left cat left oven right oven right cat " * 20], path,
+                                  np.bincount(ids.flat, minlength=1 << 16))
+    _, likely, unlikely = np.split(model.score(ids.flat, ids.lengths)[0], ids.ends[:-1])
+    assert likely.sum() > unlikely.sum() + 1
+
+
+def test_the_views_are_weighed_by_their_fit():
+    good, bad = np.full(50, -1.0), np.full(50, -4.0)
+    assert scoring.fitted_share(bad, good) < 0.05 < 0.95 < scoring.fitted_share(good, bad)
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.filter("doc_id < 0")
     assert packing.pack(none, tokenizer_path()).count() == 0
