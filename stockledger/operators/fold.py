@@ -19,7 +19,7 @@ contact checks) is computed by Spark before the pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,9 +33,17 @@ VERDICT_SCHEMA = ("seq long, product_id long, action string, quantity int, accep
                   "reason string, balance_after long, catalogue_price decimal(10,2)")
 
 MOVES = ("stock_in", "stock_out")
+# Largest stock a product row can hold (its quantity column is a 32-bit INT).
+MAX_STOCK = 2_147_483_647
 
 
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold(max_stock: int | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The pass over sorted runs; ``max_stock`` None lets balances grow without a limit."""
+    limit = float("inf") if max_stock is None else max_stock
+    return lambda batches: _walk(batches, limit)
+
+
+def _walk(batches: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
     current = None
     known = False
     balance = 0
@@ -84,6 +92,8 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 reasons[i] = "insufficient_stock"
             elif no_contact[i]:
                 reasons[i] = "missing_contact"
+            elif not is_out[i] and balance + qty[i] > limit:
+                reasons[i] = "quantity_overflow"
             else:
                 balance = balance - qty[i] if is_out[i] else balance + qty[i]
                 accepted[i] = True
@@ -103,13 +113,14 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def judge_in_order(requests: DataFrame, products: DataFrame,
-                   moves: Sequence[str] = MOVES) -> DataFrame:
+                   moves: Sequence[str] = MOVES, max_stock: int | None = MAX_STOCK) -> DataFrame:
     """One verdict per distinct seq, judged per product in seq order.
 
     Reasons, first failing rule wins: missing_actor, unknown_product,
     invalid_action (not one of ``moves``, exact), invalid_quantity,
-    insufficient_stock and missing_contact.  ``balance_after`` is the product's
-    balance after the request is judged (NULL for unknown products).
+    insufficient_stock, missing_contact, and quantity_overflow for a receipt
+    that would lift the balance above ``max_stock``.  ``balance_after`` is the
+    product's balance after the request is judged (NULL for unknown products).
     """
     req = requests.select(
         "product_id", F.lit(1).alias("_kind"), "seq", "action", "quantity",
@@ -130,4 +141,4 @@ def judge_in_order(requests: DataFrame, products: DataFrame,
             .repartition("product_id")
             .sortWithinPartitions("product_id", "_kind", "seq"))
     ship_by_value(__name__)
-    return runs.mapInPandas(_fold, VERDICT_SCHEMA)
+    return runs.mapInPandas(_fold(max_stock), VERDICT_SCHEMA)

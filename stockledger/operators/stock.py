@@ -63,17 +63,20 @@ def request_ledger_rows(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
                        "date", "created_at")
 
 
-def products_after(verdicts: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
+def products_after(verdicts: DataFrame, products: DataFrame, as_of: dt.datetime,
+                   unlimited: bool = False) -> DataFrame:
     """The products table with final balances; touched rows get ``updated_at = as_of``.
 
-    ``quantity`` is BIGINT: receipts can take a balance past 32 bits.
+    ``quantity`` keeps its type, which the guard's limit protects; verdicts
+    judged without a limit (``unlimited``) need BIGINT.
     """
+    kept = "bigint" if unlimited else products.schema["quantity"].dataType
     finals = final_balances(verdicts).filter("_changed = 1").select(
         F.col("product_id").alias("id"), "final_quantity")
     joined = products.join(finals, "id", "left")
     changed = F.col("final_quantity").isNotNull()
     return joined.select(
-        *[F.coalesce("final_quantity", F.col("quantity").cast("bigint")).alias("quantity")
+        *[F.coalesce("final_quantity", F.col("quantity").cast("bigint")).cast(kept).alias("quantity")
           if c == "quantity" else
           F.when(changed, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at")
           if c == "updated_at" else F.col(c)
@@ -267,7 +270,9 @@ walk AS (
                        WHEN k.action NOT IN ({moves}) THEN 'invalid_action'
                        WHEN k.quantity IS NULL OR k.quantity <= 0 THEN 'invalid_quantity'
                        WHEN k.action = 'stock_out' AND k.quantity > w.bal THEN 'insufficient_stock'
-                       WHEN k.contact_person IS NULL OR {blank} THEN 'missing_contact' END AS reason) s)
+                       WHEN k.contact_person IS NULL OR {blank} THEN 'missing_contact'
+                       WHEN k.action = 'stock_in' AND w.bal + k.quantity > 2147483647
+                         THEN 'quantity_overflow' END AS reason) s)
 SELECT w.seq, w.product_id, k.action, k.quantity, w.reason IS NULL AS accepted, w.reason,
        w.bal AS balance_after, k.user_id, k.notes, k.contact_person, k.date, k.price_per_unit,
        k.catalogue_price, k.created_at

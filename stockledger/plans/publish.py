@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import max_of
 from ..operators import accounts, catalog, changes, exchange, integrity, stock
+from ..operators.fold import MAX_STOCK
 from ..sources import writers
 from .reads import store
 
@@ -56,7 +57,9 @@ def apply_adjustments(spark: SparkSession, folder: str, out: str,
     accepted requests appended).  With ``ledger_path`` (a month-partitioned
     ledger written by an earlier run) the accepted requests are appended
     there instead and the existing ledger is not copied.  ``only_action``
-    restricts the batch to ``stock_in`` or ``stock_out`` requests.
+    restricts the batch to ``stock_in`` or ``stock_out`` requests.  Receipts
+    alone have no upper limit on stock, so their products table holds 64-bit
+    quantities.
     """
     s = store(spark, folder)
     requests = s.adjustments
@@ -64,13 +67,15 @@ def apply_adjustments(spark: SparkSession, folder: str, out: str,
     if only_action:
         requests = requests.filter(F.col("action") == only_action)
         moves = (only_action,)
+    unlimited = only_action == "stock_in"
     verdicts_path = f"{out}/verdicts"
-    writers.write_table(stock.judge_in_order(requests, s.products, moves), verdicts_path)
+    writers.write_table(stock.judge_in_order(requests, s.products, moves,
+                                             None if unlimited else MAX_STOCK), verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
     writers.write_table(verdicts.filter("NOT accepted").join(
         stock.distinct_requests(requests).drop("product_id", "action", "quantity"), "seq"),
         f"{out}/refused")
-    writers.write_table(stock.products_after(verdicts, s.products, as_of), f"{out}/products")
+    writers.write_table(stock.products_after(verdicts, s.products, as_of, unlimited), f"{out}/products")
     _append_to_ledger(spark, s.history, stock.request_ledger_rows(verdicts, requests), out, ledger_path)
     return verdicts_path
 
