@@ -13,10 +13,11 @@ disk, and never from a table of all phrases in memory:
   the right, in the second its endings and extensions to the left.  One pass
   over each, with one open phrase for each length, reads them off in lockstep.
 
-A phrase can only be frequent if its neighbouring pairs are.  A first pass
-counts pairs in bins of a fixed number; phrases end before a pair whose bin is
-too small.  Bins never undercount, so no frequent phrase is lost, and on a
-corpus that fills them the streams only grow longer.
+Most phrases are rare, and none is frequent whose beginning is rare.  A first
+pass counts phrases in a fixed number of bins for each length, and a record
+ends before the phrase falls into a bin that is too small.  Bins never
+undercount, so no frequent phrase is lost; on a corpus that fills them the
+streams only grow longer, to one full record for each word.
 """
 
 from __future__ import annotations
@@ -99,24 +100,38 @@ def _parts(batches: Batches) -> Iterator[Words]:
             start = end
 
 
-def _bins(part: Words) -> np.ndarray:
-    """The bin of each pair of neighbouring words, the last word's being that of no pair."""
+def _bins(part: Words) -> Iterator[np.ndarray]:
+    """For phrases of 2, 3 and more words, the bin of the one that starts at each word."""
     word = pd.util.hash_array(part.words.to_numpy(zero_copy_only=False).astype(object), categorize=False)[part.word]
-    lang = pd.util.hash_array(part.langs.to_numpy(zero_copy_only=False).astype(object), categorize=False)[part.lang]
-    mixed = (lang ^ word) * np.uint64(0x9E3779B97F4A7C15) + np.roll(word, -1)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+    mixed = pd.util.hash_array(part.langs.to_numpy(zero_copy_only=False).astype(object), categorize=False)[part.lang] ^ word
+    for step in range(1, LONGEST):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + np.roll(word, -step)
+        mixed ^= mixed >> np.uint64(29)
+        yield ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each bin: whether it counts at least ``least`` pairs.  2 MB whatever the corpus."""
+def _within(part: Words) -> Iterator[np.ndarray]:
+    """For phrases of 2, 3 and more words, whether the one that starts at each word lies in one piece."""
+    inside = np.ones(len(part.word), dtype=bool)
+    for step in range(1, LONGEST):
+        inside = inside & np.roll(part.joined, 1 - step)
+        inside[-step:] = False
+        yield inside
+
+
+def frequent_bins(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit for each bin, a row for each length: whether it counts at least ``least`` phrases.
+
+    6 MB whatever the corpus.
+    """
     least = min(least, 255)
 
     def count(batches: Batches) -> Batches:
-        seen = np.zeros(1 << BIN_BITS, dtype=np.uint8)
+        seen = np.zeros((LONGEST - 1, 1 << BIN_BITS), dtype=np.uint8)
         for part in _parts(batches):
-            bins, n = np.unique(_bins(part)[part.joined], return_counts=True)
-            seen[bins] = np.minimum(seen[bins] + n, least)
+            for length, (bins, inside) in enumerate(zip(_bins(part), _within(part))):
+                bins, n = np.unique(bins[inside], return_counts=True)
+                seen[length, bins] = np.minimum(seen[length, bins] + n, least)
         blocks = seen.reshape(-1, 1 << BLOCK_BITS)
         for block in np.flatnonzero(blocks.any(axis=1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([blocks[block].tobytes()])],
@@ -140,25 +155,22 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
             yield done()
 
     counted = texts.mapInArrow(count, "block int, counts binary").repartition("block").sortWithinPartitions("block")
-    bits = np.zeros((1 << (BIN_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
+    bits = np.zeros(((LONGEST - 1) << (BIN_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
     for row in counted.mapInArrow(add, "block int, bits binary").collect():
         bits[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
-    return bits.ravel()
+    return bits.reshape(LONGEST - 1, -1)
 
 
 def _starts(frequent: np.ndarray) -> Callable[[Batches], Batches]:
-    """Count the phrases that start at each word: up to ``LONGEST`` words of frequent pairs."""
+    """Count the phrases that start at each word, as long as they may be frequent."""
     def run(batches: Batches) -> Batches:
         for part in _parts(batches):
-            bins = _bins(part)
-            go = part.joined & ((frequent[bins >> 3] >> (7 - (bins & 7)).astype(np.uint8)) & 1).astype(bool)
-            size, base = len(part.word), len(part.words) + 1
-            columns, on = [part.word + 1], np.ones(size, dtype=bool)
-            for step in range(1, LONGEST):
-                on[:-step] &= go[step - 1:-1] if size > step else False
-                on[-step:] = False
-                columns.append(np.where(on, np.roll(part.word, -step) + 1, 0))
-            key = part.lang
+            columns, on = [part.word + 1], np.ones(len(part.word), dtype=bool)
+            for length, (bins, inside) in enumerate(zip(_bins(part), _within(part))):
+                bit = frequent[length, bins >> 3] >> (7 - (bins & 7)).astype(np.uint8) & 1
+                on = on & np.roll(on, -1) & inside & (bit == 1)  # without its last or first word it may be frequent too
+                columns.append(np.where(on, np.roll(part.word, -length - 1) + 1, 0))
+            key, base = part.lang, len(part.words) + 1
             for column in columns:
                 key = np.unique(key * base + column, return_inverse=True)[1]
             _, at, n = np.unique(key, return_index=True, return_counts=True)
@@ -206,7 +218,7 @@ def phrase_counts(texts: DataFrame, least: int = LEAST) -> tuple[DataFrame, Data
     import_on_workers(texts.sparkSession)
     order = ["lang", *WORDS]
     schema = ", ".join(f"{c} string" for c in order) + ", n bigint"
-    starts = written(texts.mapInArrow(_starts(frequent_pairs(texts, least)), schema), "phrase-starts")
+    starts = written(texts.mapInArrow(_starts(frequent_bins(texts, least)), schema), "phrase-starts")
     stream = starts.repartitionByRange(*order).sortWithinPartitions(*order)
     counts = stream.mapInArrow(_counted(least), schema).groupBy(*order).agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
     return (written(counts.select("lang", F.array_compact(F.array(*WORDS)).alias("words"), "f"), "phrase-counts"),

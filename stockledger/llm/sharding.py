@@ -9,36 +9,46 @@ Nothing is ranked in one piece.  Both orders follow a value spread evenly over
 0 to 1, so it cuts them into even buckets, as many as the square root of the
 rows: a bucket's start is the number of rows in earlier ones, and only the rows
 inside a bucket are sorted.  A source with most of the rows is spread like any
-other.  Between the two orders the rows are written to the scratch folder.
+other.  How many rows of a source come before a given fraction follows from
+its size, so the second order needs no counting.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .workers import table, text_or_empty, written
+from .workers import table, text_or_empty
 
 SHARDS = 40
 SEED = 20_240_229
 ROWS_IN_FILE = 100_000
 
 
-def _ranked(rows: DataFrame, along: Column, ties: list[Column], of: Column, stratum: Column) -> DataFrame:
-    """Add ``_rank`` (from 0) within each stratum by ``along`` (0 to 1, evenly spread), then ``ties``.
-
-    ``of`` is the number of rows in the stratum; a null stratum is one of its own.
-    """
-    held = (rows.withColumn("_along", along).withColumn("_stratum", stratum)
-            .withColumn("_bucket", F.floor(F.col("_along") * F.ceil(F.sqrt(of)))))
-    counts = held.groupBy(F.col("_stratum").alias("_s"), F.col("_bucket").alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+def _with_rank(rows: DataFrame, ties: list[Column]) -> DataFrame:
+    """Add ``_rank`` (from 0) within each ``_source`` of ``_of`` rows by ``_draw`` (0 to 1, evenly spread), then ``ties``."""
+    held = rows.withColumn("_bucket", F.floor(F.col("_draw") * F.ceil(F.sqrt("_of"))))
+    counts = held.groupBy(F.col("_source").alias("_s"), F.col("_bucket").alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
     upto = F.sum("_n").over(Window.partitionBy("_s").orderBy("_b"))
     starts = counts.select("_s", "_b", (upto - F.col("_n")).alias("_start"))
-    place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_along", *ties))
+    place = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_draw", *ties))
     return (held.withColumn("_place", place)
-            .join(starts, F.col("_stratum").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
-            .withColumn("_rank", F.col("_start") + F.col("_place") - 1)
-            .drop("_s", "_b", "_start", "_place", "_bucket", "_stratum", "_along"))
+            .join(starts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
+            .withColumn("_rank", F.col("_start") + F.col("_place") - 1).drop("_s", "_b", "_start", "_place", "_bucket"))
+
+
+def _bucket_starts(sizes: DataFrame, buckets: int) -> DataFrame:
+    """Rows of all sources before each bucket of the common order.
+
+    Row r of a source of n lies at (2r + 1) / 2n.  Sources of equal size lie
+    alike, and there are fewer different sizes than buckets times 1.5.
+    """
+    alike = sizes.groupBy("_of").agg(F.count(F.lit(1)).alias("_m"))
+    each = alike.select("_of", "_m", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
+    before = F.expr(f"_m * ((2 * _of * _b + {buckets - 1}) div {2 * buckets})")
+    return each.groupBy("_b").agg(F.sum(before).alias("_start"))
 
 
 def interleave(rows: DataFrame, shards: int = SHARDS, key: str = "doc_id", stratum: str = "source",
@@ -60,14 +70,18 @@ def interleave(rows: DataFrame, shards: int = SHARDS, key: str = "doc_id", strat
     shuffled = (F.shiftright(draw, 12) + F.lit(1 << 51)) / F.lit(float(1 << 52))
     ties = [F.col("_key"), F.xxhash64("_row")]
     sizes = rows.groupBy(F.col(f"`{stratum}`").alias("_s")).agg(F.count(F.lit(1)).alias("_of"))
-    sized = held.join(sizes, F.col("_source").eqNullSafe(F.col("_s"))).drop("_s")
-    ranked = _ranked(sized, shuffled, [draw, *ties], F.col("_of"), F.col("_source"))
-    through = written(ranked.withColumn("_through", (F.col("_rank") + 0.5) / F.col("_of")).drop("_rank", "_of"), "ranks")
-    total = through.count()
-    placed = _ranked(through, F.col("_through"), [F.col("_source"), *ties], F.lit(total), F.lit(0))
-    shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
+    sized = held.join(sizes, F.col("_source").eqNullSafe(F.col("_s"))).drop("_s").withColumn("_draw", shuffled)
+    ranked = _with_rank(sized, [draw, *ties])
+    total = max(rows.count(), 1)
+    buckets = math.isqrt(total - 1) + 1
+    through = (2 * F.col("_rank") + 1) / (2 * F.col("_of"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(through, "_source", *ties))
+    placed = (ranked.withColumn("_bucket", F.expr(f"(2 * _rank + 1) * {buckets} div (2 * _of)")).withColumn("_place", place)
+              .join(_bucket_starts(sizes, buckets), F.col("_bucket") == F.col("_b"))
+              .withColumn("_at", F.col("_start") + F.col("_place") - 1))
+    shard = F.expr(f"_at * {shards} div {total}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (placed.withColumn("shard", shard).withColumn("slot", F.col("_rank") - first)
+    return (placed.withColumn("shard", shard).withColumn("slot", F.col("_at") - first)
             .select("_row.*", F.col("shard").cast("int").alias("shard"), "slot"))
 
 
