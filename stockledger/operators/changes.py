@@ -94,7 +94,11 @@ def patch_products(patches: DataFrame, products: DataFrame, as_of: dt.datetime)
     wins (NULL means not supplied); '' clears a category or location.
     Patches are pre-aggregated per product id before meeting the catalogue.
     """
-    accepted = judge_patches(patches, products).filter(F.col("reason").isNull())
+    return apply_patches(judge_patches(patches, products).filter(F.col("reason").isNull()), products, as_of)
+
+
+def apply_patches(accepted: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """New full rows of the products that accepted patches touch."""
     latest = accepted.groupBy("id").agg(*[
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_new_{c}")
         for c in PATCHABLE])

@@ -143,3 +143,32 @@ FROM history h JOIN products p ON p.id = h.product_id
 WHERE h.action = 'stock_in' AND h.price_per_unit IS NOT NULL AND p.price > 0
   AND abs(h.price_per_unit - p.price) * 100 > p.price * 20
 """
+
+
+def reorder_forecast(products: DataFrame, history: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:
+    """Units each product issued in the last ``days`` days, and the days until it falls to its minimum at that rate.
+
+    0 for a product already there, NULL for one that nothing was issued of.
+    """
+    end = F.lit(as_of).cast("timestamp")
+    start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")
+    recent = history.filter((F.col("action") == "stock_out") & (F.col("quantity") > 0)
+                            & (F.col("created_at") >= start) & (F.col("created_at") < end))
+    issued = recent.groupBy("product_id").agg(F.sum("quantity").alias("_issued"))
+    joined = products.select(F.col("id").alias("product_id"), "quantity", "min_stock").join(issued, "product_id", "left")
+    spare = F.col("quantity").cast("bigint") - F.col("min_stock")
+    left = F.when(spare <= 0, F.lit(0.0)).otherwise((spare * days).cast("double") / F.col("_issued"))
+    return joined.select("product_id", F.coalesce("_issued", F.lit(0)).cast("bigint").alias("issued"), left.alias("days_left"))
+
+
+REORDER_FORECAST_SQL = """
+WITH o AS (
+  SELECT product_id, sum(quantity)::BIGINT AS issued FROM history
+  WHERE action = 'stock_out' AND quantity > 0 AND timezone('UTC', created_at) < TIMESTAMP '2026-07-01'
+    AND timezone('UTC', created_at) >= TIMESTAMP '2026-07-01' - INTERVAL 90 DAY
+  GROUP BY product_id)
+SELECT p.id AS product_id, coalesce(o.issued, 0)::BIGINT AS issued,
+       CASE WHEN p.quantity <= p.min_stock THEN 0.0
+            ELSE (p.quantity::BIGINT - p.min_stock) * 90 / o.issued::DOUBLE END::DOUBLE AS days_left
+FROM products p LEFT JOIN o ON o.product_id = p.id
+"""

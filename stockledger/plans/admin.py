@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import accounts, changes, integrity
+from ..operators import accounts, changes, edits, integrity
 from .reads import store
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -100,3 +100,8 @@ def visible_rows(spark: SparkSession, folder: str) -> DataFrame:
     s = store(spark, folder)
     tables = {name: s.table(name) for name in accounts.READABLE_TABLES}
     return accounts.visible_rows(tables, accounts.oldest_account(s.users))
+
+
+def governed_product_edits(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return edits.governed_product_edits(s.product_patches, s.products, s.users, s.user_roles, s.categories, s.locations)

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, dashboard, ledger, reports
+from ..operators import catalog, costing, dashboard, ledger, reports
 from ..session import prepare
 from ..sources.tables import Store
 
@@ -173,3 +173,13 @@ def contact_activity(spark: SparkSession, folder: str) -> DataFrame:
 def price_drift(spark: SparkSession, folder: str) -> DataFrame:
     s = store(spark, folder)
     return reports.price_drift(s.history, s.products)
+
+
+def fifo_cost_layers(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return costing.fifo_cost_layers(s.history, s.products)
+
+
+def reorder_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return reports.reorder_forecast(s.products, s.history, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
