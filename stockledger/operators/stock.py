@@ -307,6 +307,17 @@ FROM products p LEFT JOIN f ON f.product_id = p.id
 WHERE coalesce(f.final_quantity, p.quantity) <= p.min_stock
 """
 
+# The accepted requests as ledger entries.
+APPENDED_ENTRIES_SQL = f"""
+SELECT seq, (SELECT max(id) FROM history) + seq + 1 AS id, user_id, product_id, action, quantity,
+       CASE WHEN notes IS NULL OR notes = '' THEN
+         CASE WHEN action = 'stock_in' THEN 'Stock added' ELSE 'Stock removed' END ELSE notes END AS notes,
+       contact_person,
+       CASE WHEN action = 'stock_in' THEN coalesce(price_per_unit, catalogue_price) END AS price_per_unit,
+       date, created_at
+FROM ({_walk_sql("TRUE", "'stock_in', 'stock_out'")}) WHERE accepted
+"""
+
 WRITE_TABLES_SQL = f"""
 WITH v AS ({_walk_sql("TRUE", "'stock_in', 'stock_out'")})
 SELECT id, user_id, product_id, action, quantity, notes, contact_person, price_per_unit, date, created_at
