@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -209,6 +211,32 @@ def test_scores_count_exactly_and_beat_counts_alone(odd_docs):
     assert rows[1].train_tokens == sum(len((r.text or "").split()) + 1 for r in learnt)
 
 
+def test_base_score_and_counts_equal_plain_counting(odd_docs):
+    rows = {r.doc_id: r for r in scoring.score_texts(odd_docs, F.col("doc_id") < 130, tokenizer_path()).collect()}
+    plain = [(r.doc_id, [w.lower() if w.isascii() else re.sub("[A-Z]+", lambda m: m[0].lower(), w)
+                         for w in re.findall("[^ \t-\r]+", r.text or "")] + [None]) for r in odd_docs.collect()]
+    seen = Counter(w for i, words in plain if i is not None and i < 130 for w in words)
+    whole = sum(seen.values()) + 0.1 * (len(seen) + 1)
+    for i, words in plain:
+        assert rows[i].n_tokens == len(words) and rows[i].n_known == sum(seen[w] > 0 for w in words)
+        assert rows[i].base_score == pytest.approx(sum(math.log10((seen[w] + 0.1) / whole) for w in words))
+
+
+def test_chances_of_all_words_add_up_to_at_most_one(spark):
+    # One-letter vocabulary: every word of up to three letters and signs, after the same text.
+    path = tokenizer_path()
+    texts = ["ab ba, a b! ab, a-b ba b "] * 50
+    ids = encoder(path).encode(pa.array(texts))
+    counts = np.bincount(ids.flat, minlength=1 << 16)
+    model = scoring.AttentionModel(counts)
+    model.begin(ids.flat, ids.lengths)
+    last = scoring.last_group(path, counts, len(" ".join(texts).split()))
+    words = ["".join(w) for size in (1, 2, 3) for w in itertools.product("ab,!-", repeat=size)]
+    _, bounds, guess, at_end = scoring._by_context(path, model, pa.array([f"ab ba, {w}" for w in words]), last)
+    after_two_words = guess[bounds[1:] - 1]
+    assert 0.5 < (10 ** after_two_words).sum() <= 1
+
+
 def test_context_is_learnt_from_all_texts(spark):
     # Invented texts: the first says nothing of what follows "left" and "right", all others do.
     path = tokenizer_path()
