@@ -132,7 +132,7 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH
     sizes, starts = lengths[order], (np.cumsum(lengths) - lengths)[order]
     longest = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(longest), side="left")  # documents longer than each step
-    best_before = np.zeros(len(scores), dtype=np.uint8)
+    best_before = np.zeros(len(scores), dtype=np.uint16)
     switched = np.zeros(scores.shape, dtype=bool)
     value = np.zeros((len(sizes), scores.shape[1]), dtype=np.float32)
     for t in range(longest):
@@ -145,7 +145,7 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH
         np.maximum(now, floor, out=now)
         now += scores[at]
         now -= top[:, None]
-    labels = np.zeros(len(scores), dtype=np.uint8)
+    labels = np.zeros(len(scores), dtype=np.uint16)
     current = value.argmax(axis=1) if len(sizes) else np.zeros(0, dtype=np.int64)
     for t in range(longest - 1, -1, -1):
         at, now = starts[:active[t]] + t, current[:active[t]]
@@ -199,7 +199,7 @@ def _labeller(model: LanguageModel):
         at = coded.indices.to_numpy(zero_copy_only=False)
         lengths = np.diff(bounds)
         letters = np.zeros((len(lengths), unknown + 1), dtype=np.int64)
-        labels = np.zeros(len(at), dtype=np.uint8)
+        labels = np.zeros(len(at), dtype=np.uint16)
         if len(at) and unknown:
             scores, size = model.score(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
             labels = label_words(scores[at], lengths)

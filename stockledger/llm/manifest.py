@@ -188,10 +188,9 @@ def manifest(leaves: DataFrame, part: str, order: list[str], levels: int = LEVEL
         F.lit(0).alias("part"), F.count(F.lit(1)).over(everyone).alias("size"),
         (F.row_number().over(Window.orderBy("part")) - 1).cast("bigint").alias("at"), "node", F.col("part").alias("name"))
     top = store(written(parts, "manifest-parts"), levels)
-    root = top[-1].select(F.col("node").alias("root"))
-    named = proofs(top, root.select(F.lit(0).alias("part"), F.lit("").alias("proof")), levels)
+    named = proofs(top, top[-1].select("part", F.lit("").alias("proof")), levels)
     named = written(named.select(F.col("name").alias("part"), F.col("node").alias("subroot"), "proof"), "manifest-roots")
-    return named.select("part", "subroot").crossJoin(root), proofs(stored, named.select("part", "proof"), levels)
+    return named.select("part", "subroot", top[-1].select("node").scalar().alias("root")), proofs(stored, named.select("part", "proof"), levels)
 
 
 def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

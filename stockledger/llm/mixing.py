@@ -109,7 +109,7 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, most:
     fine = F.shiftrightunsigned("hash", 64 - 2 * BUCKET_BITS)
     copies, state = F.col("whole"), ["source_size", "target", "budget"]
     for k in range(NESTED_BUDGETS + REPEATING_BUDGETS):
-        may_grow = copies == F.col("whole") if k < NESTED_BUDGETS else copies < most
+        may_grow = (copies < most) & (copies == F.col("whole")) if k < NESTED_BUDGETS else copies < most
         open_docs = _with(sized, plan.drop(*state)).filter(may_grow)
         spent = _spend(open_docs.select("source", "size", "hash"), plan.select("source", "budget"))
         plan = written(

@@ -283,9 +283,10 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
 
     trees = trees_for(similarity, recall)
     places = trees * STEP
-    # One row per distinct text: the id's own row, not every copy's.
+    # One row per distinct text: the id's own row, once if it is repeated, and not every copy's.
     first = classes.select("mark", F.col("id").alias("doc_id"), "copies")
     texts = (rows.filter(real).withColumn("mark", F.md5("text")).join(first, ["mark", "doc_id"])
+             .dropDuplicates(["mark", "doc_id"])
              .select(F.col("doc_id").alias("id"), "mark", "text", "copies"))
     signed = written(texts.select("id", "text").mapInArrow(_signer(places, n), "id bigint, signature binary"),
                      "signatures")
@@ -318,10 +319,12 @@ def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def without_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every near-duplicate class, the one of smallest id, once.
 
-    Documents without an id are kept, since they can't be compared.
+    Documents without an id are kept, since they can't be compared.  Of rows
+    that share an id, each different text is kept.
     """
     import_on_workers(spark)
     kept = (similar_documents(docs).filter("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct())
-    named = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    named = (docs.filter("doc_id IS NOT NULL").withColumn("_mark", F.md5("text")).repartition("doc_id")
+             .dropDuplicates(["doc_id", "_mark"]).drop("_mark"))
     return (named.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
             .unionByName(docs.filter("doc_id IS NULL")))

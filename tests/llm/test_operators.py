@@ -134,6 +134,13 @@ def test_texts_meet_all_rows_under_their_prefix(spark, fillers):
     assert {tuple(r) for r in shingle_join.candidates(signed, trees, 0.6).collect()} == {(1, 0)}
 
 
+def test_repeated_rows_are_one_document(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (3, text + " more")], "doc_id bigint, text string")
+    found = shingle_join.similar_documents(docs).collect()
+    assert sorted((r.doc_id, r.n_links, r.class_id) for r in found) == [(1, 1, 1), (1, 1, 1), (3, 1, 1)]
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(5, 8))
