@@ -12,21 +12,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_dir
 
-def with_running_sum(rows: DataFrame, keys: Sequence[str], span: Sequence[Column], order: Sequence[Column],
-                     value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and including each row.
+DAY_MICROS = 86_400_000_000
+UNDATED_SPAN = 1_000_000
+
+
+def with_running_sums(rows: DataFrame, keys: Sequence[str], span: Sequence[Column], order: Sequence[Column],
+                      sums: dict[str, Column]) -> DataFrame:
+    """Add, for each of ``sums``, its total over the key's rows up to and including each row.
 
     ``span`` must rise with ``order``; it is what rows of one task share.
     """
     parts = [f"_span{i}" for i in range(len(span))]
-    held = rows.withColumns(dict(zip(parts, span)))
-    totals = held.groupBy(*keys, *parts).agg(F.sum(value).alias("_total"))
+    held = rows.withColumns({**dict(zip(parts, span)), **{f"_v_{n}": v for n, v in sums.items()}})
+    totals = held.groupBy(*keys, *parts).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     before = Window.partitionBy(*keys).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *parts, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*keys, *parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (held.withColumn("_inside", F.sum(value).over(inside)).join(offsets, [*keys, *parts])
-            .withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside", *parts))
+    offsets = totals.select(*keys, *parts, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    upto = Window.partitionBy(*keys, *parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = held.withColumns({f"_i_{n}": F.sum(f"_v_{n}").over(upto) for n in sums})
+    return (inside.join(offsets, [*keys, *parts]).withColumns({n: F.col(f"_o_{n}") + F.col(f"_i_{n}") for n in sums})
+            .drop(*parts, *[f"_{k}_{n}" for k in "voi" for n in sums]))
+
+
+def by_day(time: Column, tie: Column) -> list[Column]:
+    """Spans of a ledger's order: undated entries first, in ranges of ``tie``, then one span a day."""
+    dated = time.isNotNull()
+    return [dated.cast("int"), F.floor(F.when(dated, F.unix_micros(time) / DAY_MICROS).otherwise(tie / UNDATED_SPAN))]
+
+
+def in_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Deal rows to tasks by ranges of ``order`` and add the ``range`` each is in, a span for the other helpers.
+
+    Ranges hold about equally many rows however the values are spread.  The
+    result is checkpointed, so that every later step sees the same ranges.
+    """
+    scratch_dir(rows.sparkSession)
+    return rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
 
 
 def with_latest(rows: DataFrame, key: str, span: Column, order: Sequence[Column], values: dict[str, Column],

@@ -16,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.carry import with_latest, with_running_sum
-from ..session import scratch_dir
-from .ledger import DAY_MICROS, UNDATED_ID_SPAN
+from ..functions.carry import by_day, in_ranges, with_latest, with_running_sums
 
 INCOMING = ("created", "stock_in")
 
@@ -29,11 +27,9 @@ def _stretches(history: DataFrame) -> DataFrame:
     entries = (history.filter(F.col("quantity") > 0)
                .select("id", "product_id", "created_at", F.col("quantity").cast("bigint").alias("units"),
                        F.col("price_per_unit").alias("price"), side.alias("side")).filter("side IS NOT NULL"))
-    dated = F.col("created_at").isNotNull()
-    span = [dated.cast("int"), F.floor(F.when(dated, F.unix_micros("created_at") / DAY_MICROS)
-                                       .otherwise(F.col("id") / UNDATED_ID_SPAN))]
     order = [F.col("created_at").asc_nulls_first(), F.col("id").asc()]
-    summed = with_running_sum(entries, ["product_id", "side"], span, order, "units", "upto")
+    summed = with_running_sums(entries, ["product_id", "side"], by_day(F.col("created_at"), F.col("id")), order,
+                               {"upto": F.col("units")})
     return summed.select("product_id", "side", (F.col("upto") - F.col("units")).alias("start"), "upto",
                          F.struct("id", "price").alias("entry"))
 
@@ -57,9 +53,7 @@ def fifo_cost_layers(history: DataFrame, products: DataFrame) -> DataFrame:
     # The catalogue price stands before both lines, so that it is carried along too.
     prices = products.select(F.col("id").alias("product_id"), F.lit("catalogue").alias("side"),
                              F.lit(-1).cast("bigint").alias("start"), F.struct(nobody, "price").alias("entry"))
-    scratch_dir(history.sparkSession)
-    points = (stretches.drop("upto").unionByName(closing).unionByName(prices).repartitionByRange("product_id", "start")
-              .withColumn("range", F.spark_partition_id()).checkpoint())
+    points = in_ranges(stretches.drop("upto").unionByName(closing).unionByName(prices), "product_id", "start")
     both = with_latest(points, "product_id", F.col("range"), [F.col("start"), F.col("side")],
                        {s: F.when(F.col("side") == s, F.col("entry")) for s in ("in", "out", "catalogue")},
                        {"next": F.col("start")})

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import accounts, changes, edits, integrity
+from ..operators import accounts, changes, cleanup, edits, integrity
 from .reads import store
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -105,3 +105,14 @@ def visible_rows(spark: SparkSession, folder: str) -> DataFrame:
 def governed_product_edits(spark: SparkSession, folder: str) -> DataFrame:
     s = store(spark, folder)
     return edits.governed_product_edits(s.product_patches, s.products, s.users, s.user_roles, s.categories, s.locations)
+
+
+def merge_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return cleanup.merge_duplicate_products(s.products, s.history)
+
+
+def migrate_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return cleanup.migrate_ledger(s.legacy_history, s.history, s.users, s.products).selectExpr(
+        "id", "reason IS NULL AS accepted", "reason", "user_id", "contact_person")

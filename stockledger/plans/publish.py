@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import max_of
-from ..operators import accounts, catalog, changes, exchange, integrity, stock
+from ..operators import accounts, catalog, changes, cleanup, exchange, integrity, moments, stock
 from ..operators.fold import MAX_STOCK
-from ..sources import writers
+from ..sources import commits, writers
 from .reads import store
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -290,3 +290,50 @@ def delete_users(spark: SparkSession, folder: str, out: str, doomed: DataFrame)
             writers.write_table(df, f"{out}/{name}")
     writers.write_table(counts, f"{out}/counts")
     return f"{out}/counts"
+
+
+def book_stocktake(spark: SparkSession, folder: str, out: str, counts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                   ledger_path: str | None = None) -> str:
+    """Book counts (seq, user_id, product_id, quantity, created_at): new products, corrections in the ledger,
+    refused counts, and products whose stock no longer fits (``too_large``)."""
+    s = store(spark, folder)
+    writers.write_table(moments.judge_counts(counts, s.products), f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    writers.write_table(moments.book_stocktake(judged, s.history), f"{out}/booked")
+    booked = spark.read.parquet(f"{out}/booked")
+    products, too_large = moments.products_after_stocktake(booked, s.products, as_of)
+    writers.write_table(products, f"{out}/products")
+    writers.write_table(too_large, f"{out}/too_large")
+    writers.write_table(judged.filter("reason IS NOT NULL"), f"{out}/refused")
+    changed = booked.join(too_large.select("product_id"), "product_id", "left_anti")
+    _append_to_ledger(spark, s.history, moments.corrections(changed, judged, as_of), out, ledger_path)
+    return f"{out}/booked"
+
+
+def merge_duplicate_products(spark: SparkSession, folder: str, out: str) -> str:
+    """Merge products of the same SKU: new products table and ledger, and the plan with the refused groups."""
+    s = store(spark, folder)
+    writers.write_table(cleanup.merge_duplicate_products(s.products, s.history), f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    writers.write_table(cleanup.merged_products(plan, s.products), f"{out}/products")
+    writers.write_ledger(cleanup.merged_ledger(plan, s.history), f"{out}/ledger")
+    return f"{out}/plan"
+
+
+def migrate_ledger(spark: SparkSession, folder: str, root: str) -> str:
+    """Bring the old ledger over in one run that counts as a whole or not at all; repeating it adds nothing.
+
+    The run's ``entries`` join the ledger by its commit (see ``close.ledger``);
+    ``refused`` has the others with their reasons.
+    """
+    done = dict(commits.committed(spark, root))
+    if "old ledger" in done:
+        return done["old ledger"]
+    s, run = store(spark, folder), commits.new_run(root, "old-ledger")
+    ledger = commits.entries_with(s.history, list(done.items()))
+    writers.write_table(cleanup.migrate_ledger(s.legacy_history, ledger, s.users, s.products), f"{run}/judged")
+    judged = spark.read.parquet(f"{run}/judged")
+    writers.write_table(judged.filter("reason IS NULL").drop("reason"), f"{run}/entries")
+    writers.write_table(judged.filter("reason IS NOT NULL"), f"{run}/refused")
+    commits.commit(spark, root, "old ledger", run)
+    return run

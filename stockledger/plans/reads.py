@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import catalog, costing, dashboard, ledger, reports
+from ..operators import catalog, classes, costing, dashboard, ledger, moments, reports
 from ..session import prepare
 from ..sources.tables import Store
 
@@ -183,3 +184,25 @@ def fifo_cost_layers(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_forecast(spark: SparkSession, folder: str) -> DataFrame:
     s = store(spark, folder)
     return reports.reorder_forecast(s.products, s.history, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+
+
+def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return classes.abc_classes(s.products, s.history, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+
+
+def suggest_categories(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return classes.suggest_categories(s.products, s.categories)
+
+
+def low_stock_periods(spark: SparkSession, folder: str) -> DataFrame:
+    s = store(spark, folder)
+    return moments.low_stock_periods(s.history, s.products)
+
+
+def stock_at_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock of each product at the business dates of its own ledger entries."""
+    history = store(spark, folder).history
+    questions = history.filter("date IS NOT NULL").select("product_id", F.col("date").alias("asked_at")).distinct()
+    return moments.stock_at_moments(questions, moments.stock_moves(history))
