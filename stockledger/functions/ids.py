@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordering import with_position
+from .ordering import ID_SPAN, Order, with_position
 
 
-def next_ids(df: DataFrame, order: Sequence[Column], above: int | Column, name: str = "id") -> DataFrame:
-    """Number rows ``above + 1, above + 2, ...`` following ``order``.
+def next_ids(df: DataFrame, order: str, above: int | Column, name: str = "id") -> DataFrame:
+    """Number rows ``above + 1, above + 2, ...`` following the whole numbers in column ``order``.
 
     ``above`` is a number or a scalar column such as :func:`max_of`.  Ids are
     dense, unique and rise with the order; reruns on the same input give the
     same ids.
     """
-    positioned = with_position(df, order, "_new_pos")
+    span = F.coalesce(F.floor(F.col(order) / ID_SPAN), F.lit(-1 << 62))
+    positioned = with_position(df, Order([F.col(order)], [span]), "_new_pos")
     return positioned.withColumn(name, F.col("_new_pos") + F.lit(above)).drop("_new_pos")
 
 

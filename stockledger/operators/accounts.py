@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import with_position
+from ..functions.ordering import HOUR_MICROS, Order, newest, text_span, with_position
 from .integrity import ROLES
 
 ADMIN_ROLES = ("admin", "super_admin")
@@ -60,7 +60,9 @@ def list_admins(user_roles: DataFrame, users: DataFrame, roles: Sequence[str] =
     rows = (user_roles.filter(F.col("role").isin(*roles))
             .join(users.select(F.col("id").alias("user_id"), "email"), "user_id", "inner")
             .select("user_id", "role", "email", "created_at"))
-    return with_position(rows, [F.col("created_at").desc_nulls_last(), F.col("user_id")]).select(
+    order = Order([F.col("created_at").desc_nulls_last(), F.col("user_id")],
+                  [newest(F.col("created_at"), HOUR_MICROS)], [newest(F.col("created_at")), text_span(F.col("user_id"))])
+    return with_position(rows, order).select(
         "pos", "user_id", "role", "email", "created_at")
 
 
@@ -72,7 +74,8 @@ FROM user_roles r JOIN users u ON u.id = r.user_id WHERE r.role IN ('admin', 'su
 
 
 def list_roles(user_roles: DataFrame) -> DataFrame:
-    return with_position(user_roles, [F.col("role"), F.col("user_id")]).select(
+    order = Order([F.col("role"), F.col("user_id")], [F.coalesce("role", F.lit(""))], [text_span(F.col("user_id"))])
+    return with_position(user_roles, order).select(
         "pos", "user_id", "role", "created_at", "updated_at")
 
 

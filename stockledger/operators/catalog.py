@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import page, with_position
+from ..functions.ordering import Order, newest_first, page, with_position
 from ..functions.text import (blank_text, collated, empty_to_null, fallback, like_contains,
                               price_label)
 
 
 
-def newest_first() -> list[Column]:
-    return [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-
-
 def scan_products(products: DataFrame) -> DataFrame:
     """The whole catalogue newest first, optional text fields shown as ''."""
     shown = products.select(
@@ -41,8 +37,7 @@ def list_dimension(dim: DataFrame) -> DataFrame:
     The dimension lists are small fixed-size tables, so they are numbered
     with one window.
     """
-    return with_position(dim.select("id", "name"), [collated(F.col("name")), F.col("id")],
-                         bounded=True).select("pos", "id", "name")
+    return with_position(dim.select("id", "name"), Order([collated(F.col("name")), F.col("id")])).select("pos", "id", "name")
 
 
 LIST_CATEGORIES_SQL = """

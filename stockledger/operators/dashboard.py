@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import with_position
+from ..functions.ordering import Order, with_position
 from ..functions.text import collated
 
 MONEY_SUM = "decimal(31,2)"
@@ -72,7 +72,7 @@ def stock_by_category(categories: DataFrame, products: DataFrame) -> DataFrame:
                     F.coalesce("product_count", F.lit(0)).cast("bigint").alias("product_count"),
                     F.coalesce("total_quantity", F.lit(0)).cast("bigint").alias("total_quantity")))
     # One row per category: a small fixed-size list, numbered with one window.
-    return with_position(rows, [collated(F.col("name")), F.col("category_id")], bounded=True).select(
+    return with_position(rows, Order([collated(F.col("name")), F.col("category_id")])).select(
         "pos", "category_id", "name", "product_count", "total_quantity")
 
 

@@ -104,12 +104,16 @@ FOREIGN_KEYS = (
 )
 
 
+BITMAP_BITS = 32_768  # size of the bitmaps that Spark builds
+
+
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL references without a parent row, over all foreign keys.
 
-    Each child table is scanned once into (parent table, value) references and
-    each parent once into (parent table, key); one anti-join between the two
-    lists finds every orphan, instead of one join per foreign key.
+    The distinct referenced values are compared with the parents' keys first.
+    Rows are then searched for the missing values only: a bitmap of their
+    hashes drops nearly all other rows before the join that finds the orphans,
+    so a ledger without many broken references is read but not shuffled.
     """
     refs = None
     by_child: dict[str, list[tuple[str, str, str, str]]] = {}
@@ -127,7 +131,13 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
         part = tables[parent].select(F.lit(parent).alias("parent_table"),
                                      F.col(parent_col).cast("string").alias("value")).filter(F.col("value").isNotNull())
         parents = part if parents is None else parents.unionByName(part)
-    orphans = refs.join(parents, ["parent_table", "value"], "left_anti")
+    reference = ["parent_table", "value"]
+    missing = refs.select(*reference).distinct().join(parents, reference, "left_anti")
+    bit = F.pmod(F.xxhash64(*reference), F.lit(BITMAP_BITS))
+    marks = missing.agg(F.bitmap_construct_agg(bit)).scalar()
+    octet = F.conv(F.hex(F.substring(marks, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(octet, (bit % 8).cast("int")) == 1
+    orphans = refs.filter(marked).join(parents, reference, "left_anti")
     return orphans.select("child_table", "child_column", "child_key", F.col("value").alias("missing_value"))
 
 

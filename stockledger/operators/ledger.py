@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordering import page, with_position
+from ..functions.ordering import newest_first, page, with_position
 from ..functions.text import blank_text, fallback
 from .dashboard import ledger_delta
 
@@ -19,10 +19,6 @@ DAY_MICROS = 86_400_000_000
 UNDATED_ID_SPAN = 1_000_000
 
 
-def newest_first() -> list[Column]:
-    return [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-
-
 def scan_history(history: DataFrame) -> DataFrame:
     """The whole ledger newest first, in the history screen's shape."""
     shown = history.select(

@@ -44,7 +44,7 @@ def _append_to_ledger(spark: SparkSession, history: DataFrame, rows: DataFrame,
 def _numbered_ledger_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
     from ..functions.ids import next_ids
 
-    return next_ids(rows, [F.col("seq")], max_of(history, "id")).select(*HISTORY_COLUMNS)
+    return next_ids(rows, "seq", max_of(history, "id")).select(*HISTORY_COLUMNS)
 
 
 def apply_adjustments(spark: SparkSession, folder: str, out: str,

@@ -179,6 +179,31 @@ def test_pages_partition_the_listing(spark, sf001):
     assert sorted(pos for pos, _ in everything) == list(range(1, len(everything) + 1))
 
 
+def test_positions_cross_spans_ties_and_missing_times(spark):
+    hours = [T0, T0, T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(hours=30), None]
+    rows = [(i * 700_000, hours[i % 5]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, created_at timestamp")
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or T0).timestamp(), -r[0]))
+    got = {r.pos: r.id for r in with_position(df, catalog.newest_first()).collect()}
+    assert [got[k] for k in range(1, 41)] == [key for key, _ in expected]
+    for crowded in (3, 100):
+        part = with_position(df, catalog.newest_first(), after=7, upto=29, crowded_rows=crowded).collect()
+        assert {r.pos: r.id for r in part} == {k: got[k] for k in range(8, 30)}
+
+
+def test_orphans_are_found_among_many_missing_values(spark):
+    from stockledger.operators.integrity import FOREIGN_KEYS, orphan_references
+
+    none = {t: spark.createDataFrame([], "id string, user_id string, product_id string, category_id string, location_id string")
+            for t in {key[0] for key in FOREIGN_KEYS} | {"users"}}
+    products = spark.range(0, 40_000, 2).select(F.col("id").cast("string"), *[F.lit(None).cast("string").alias(c) for c in (
+        "user_id", "product_id", "category_id", "location_id")])
+    history = spark.range(40_000).select(F.col("id").cast("string"), F.lit(None).cast("string").alias("user_id"),
+                                         F.col("id").cast("string").alias("product_id"))
+    found = orphan_references({**none, "products": products, "history": history})
+    assert {int(r.child_key) for r in found.collect()} == set(range(1, 40_000, 2))
+
+
 def test_running_stock_is_partition_independent(spark, sf001):
     from stockledger.plans.reads import store
 
