@@ -3,15 +3,16 @@
 A frame holds up to a few million 16-bit ids:
 
     magic "IDF1", count of ids, ids per block, bytes of the id table   (4 little-endian 32-bit fields)
-    id table: zlib-packed 16-bit shares of 65,536, one per id          (order 0)
+    id table: zlib-packed 16-bit shares of 65,536, one per id          (order 0 at a block's start)
     per block: 32-bit words of its code, CRC-32 of its ids             (two 32-bit fields each)
     the blocks' code words
 
 Inside a block the last one and two ids each predict the next one.  The coder
-divides its range between the two predictions and the id table; the shares of
-the predictions follow their success so far.  Blocks start from scratch, so
-any can be decoded alone, and all blocks of a frame are coded side by side,
-one id of each per step.
+divides its range between the two predictions and the frequencies of all ids;
+the shares of the predictions follow their success so far, and an id's
+frequency rises with each time the block has shown it.  Every block starts
+from the id table alone, so any can be decoded alone, and all blocks of a frame
+are coded side by side, one id of each per step.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ import zlib
 import numpy as np
 
 MAGIC = 0x31464449
-BLOCK = 1024
+BLOCK = 4096
 TOTAL_BITS = 16
 TOTAL = 1 << TOTAL_BITS
-SLOTS = 128  # remembered contexts per order and block; more of them would not fit a core's cache
+SLOTS = 1024  # remembered contexts per order and block
 STATES = 4  # successes in a row that a context remembers
 LEAST_TABLE_SHARE = 2048
 # Bounds of a prediction's chance: both predictions and the id table stay codable.
 LEAST_CHANCE = np.int32(32)
 MOST_CHANCE = np.int32(TOTAL - LEAST_TABLE_SHARE - 32)
 RATE = 4
+GAIN = 16  # what one occurrence in the block adds to an id's share of 65,536
+FAN = 32  # ids are counted in groups of 32, and these in groups of 32
 U = np.uint64
 WORD = U(1 << 32)
 
@@ -72,6 +75,64 @@ class Predictor:
         self.context[1, :n] = one
 
 
+class Frequencies:
+    """Order 0 for many blocks at once: a frame's id table plus the ids that each block has shown so far.
+
+    Counts are kept as running sums on three levels (groups of 1,024 ids, of
+    32 ids, and single ids), so that an id's place among all others takes one
+    look at each level, and so does finding the id at a place.
+    """
+
+    def __init__(self, shares: np.ndarray, blocks: int):
+        self.groups = -(-len(shares) // FAN ** 2)
+        # Share of all ids before each id.
+        self.start = np.full(self.groups * FAN ** 2 + 1, TOTAL, dtype=np.int32)
+        self.start[:len(shares)] = np.cumsum(shares) - shares
+        self.top = np.zeros((blocks, self.groups + 1), dtype=np.uint16)
+        self.middle = np.zeros((blocks * self.groups, FAN + 1), dtype=np.uint16)
+        self.single = np.zeros((blocks * self.groups * FAN, FAN + 1), dtype=np.uint16)
+        self.blocks = np.arange(blocks)
+        self.total = TOTAL
+        self.after = np.triu(np.ones((FAN, FAN + 1), dtype=np.uint16), 1)
+        self.after_top = np.triu(np.ones((self.groups, self.groups + 1), dtype=np.uint16), 1)
+
+    def _places(self, ids: np.ndarray) -> tuple:
+        top, middle = ids >> 10, (ids >> 5) & (FAN - 1)
+        group = self.blocks[:len(ids)] * self.groups + top
+        return top, group, middle, group * FAN + middle, ids & (FAN - 1)
+
+    def shares(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(share before, own share) of one id in each of the first blocks."""
+        top, group, middle, leaf, last = self._places(ids)
+        before = self.single[leaf, last].astype(np.int32)
+        count = self.single[leaf, last + 1] - before
+        before += self.top[self.blocks[:len(ids)], top]
+        before += self.middle[group, middle]
+        start = self.start[ids]
+        return (start + GAIN * before).astype(U), (self.start[ids + 1] - start + GAIN * count).astype(U)
+
+    def find(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(id, share before, own share) of the id that holds a place, for the blocks ``rows``."""
+        each, wanted = np.arange(len(rows)), places.astype(np.int32)[:, None]
+        base, first, group = np.zeros((len(rows), 1), dtype=np.int32), np.zeros(len(rows), dtype=np.int64), rows
+        for counts, width, fan in ((self.top, FAN ** 2, self.groups), (self.middle, FAN, FAN), (self.single, 1, FAN)):
+            seen = counts[group] * np.int32(GAIN) + base
+            bounds = self.start[first[:, None] + np.arange(fan + 1) * width] + seen
+            chosen = (bounds <= wanted).sum(axis=1) - 1
+            base = seen[each, chosen][:, None]
+            first = first + chosen * width
+            group = group * fan + chosen
+        before = bounds[each, chosen]
+        return first, before.astype(U), (bounds[each, chosen + 1] - before).astype(U)
+
+    def add(self, ids: np.ndarray) -> None:
+        top, group, middle, leaf, last = self._places(ids)
+        self.top[:len(ids)] += self.after_top[top]
+        self.middle[group] += self.after[middle]
+        self.single[leaf] += self.after[last]
+        self.total += GAIN
+
+
 def _settle(low: np.ndarray, width: np.ndarray, shift) -> None:
     """Shift 32 bits out of every block whose range has become narrower than that."""
     rows = np.flatnonzero(width < WORD)
@@ -86,11 +147,11 @@ def _settle(low: np.ndarray, width: np.ndarray, shift) -> None:
         low[rows], width[rows] = a << U(32), w << U(32)
 
 
-def _split(width: np.ndarray, high: np.ndarray, middle: np.ndarray) -> tuple:
-    """A range's parts: (one share of it, end of order 2, end of order 1, one share of the id table's part)."""
+def _split(width: np.ndarray, high: np.ndarray, middle: np.ndarray, total: int) -> tuple:
+    """A range's parts: (one share of it, end of order 2, end of order 1, one of order 0's ``total`` shares)."""
     unit = width >> U(TOTAL_BITS)
     taken = high + middle
-    return unit, unit * high, unit * taken, (unit * (U(TOTAL) - taken)) >> U(TOTAL_BITS)
+    return unit, unit * high, unit * taken, (unit * (U(TOTAL) - taken)) // U(total)
 
 
 def _shares(ids: np.ndarray) -> np.ndarray:
@@ -114,32 +175,32 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     if not len(ids):
         return np.array([MAGIC, 0, block, 0], dtype="<u4").tobytes()
     shares = _shares(ids)
-    before = (np.cumsum(shares) - shares).astype(U)
     table = zlib.compress((shares % TOTAL).astype("<u2").tobytes(), 6)  # a share of everything is stored as 0
     blocks, rest = _blocks(len(ids), block)
     grid = np.zeros(blocks * block, dtype=np.int32)
     grid[:len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(blocks, block).T)
-    model = Predictor(blocks)
+    model, order0 = Predictor(blocks), Frequencies(shares, blocks)
     low, width = np.zeros(blocks, dtype=U), np.full(blocks, (1 << 64) - 1, dtype=U)
-    code = np.zeros((blocks, min(block, len(ids)) + 2), dtype="<u4")  # an id takes 22 bits at most
+    code = np.zeros((blocks, min(block, len(ids)) + 2), dtype="<u4")  # an id takes less than a word
     used = np.zeros(blocks, dtype=np.int64)
 
     def shift(rows: np.ndarray, a: np.ndarray) -> None:
         code[rows, used[rows]] = a >> U(32)
         used[rows] += 1
 
-    shares = shares.astype(U)
     for t in range(block if blocks > 1 else rest):
         n = blocks if t < rest else blocks - 1
         now = grid[t, :n]
         two, high, one, middle = model.predict(n)
         hit_two, hit_one = two == now, one == now
-        unit, upto_two, upto_one, fine = _split(width[:n], high, middle)
-        low[:n] += np.where(hit_two, U(0), np.where(hit_one, upto_two, upto_one + fine * before[now]))
-        width[:n] = np.where(hit_two, upto_two, np.where(hit_one, unit * middle, fine * shares[now]))
+        unit, upto_two, upto_one, fine = _split(width[:n], high, middle, order0.total)
+        before, own = order0.shares(now)
+        low[:n] += np.where(hit_two, U(0), np.where(hit_one, upto_two, upto_one + fine * before))
+        width[:n] = np.where(hit_two, upto_two, np.where(hit_one, unit * middle, fine * own))
         _settle(low[:n], width[:n], shift)
         model.update(now)
+        order0.add(now)
     for _ in range(2):
         shift(np.arange(blocks), low)
         low <<= U(32)
@@ -159,14 +220,11 @@ def decode(frame: bytes) -> np.ndarray:
     shares = np.frombuffer(zlib.decompress(frame[16:16 + size]), dtype="<u2").astype(np.int64)
     if not shares.any():
         shares[-1] = TOTAL
-    before = (np.cumsum(shares) - shares).astype(U)
-    id_at = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
-    shares = shares.astype(U)
     blocks, rest = _blocks(count, block)
     index = np.frombuffer(frame, dtype="<u4", count=2 * blocks, offset=16 + size).reshape(-1, 2).astype(np.int64)
     words = np.append(np.frombuffer(frame[16 + size + 8 * blocks:], dtype="<u4").astype(U), np.zeros(2, dtype=U))
     place = np.cumsum(index[:, 0]) - index[:, 0]
-    model = Predictor(blocks)
+    model, order0 = Predictor(blocks), Frequencies(shares, blocks)
     low, width = np.zeros(blocks, dtype=U), np.full(blocks, (1 << 64) - 1, dtype=U)
     code = np.zeros(blocks, dtype=U)
 
@@ -180,21 +238,22 @@ def decode(frame: bytes) -> np.ndarray:
     for t in range(block if blocks > 1 else rest):
         n = blocks if t < rest else blocks - 1
         two, high, one, middle = model.predict(n)
-        unit, upto_two, upto_one, fine = _split(width[:n], high, middle)
+        unit, upto_two, upto_one, fine = _split(width[:n], high, middle, order0.total)
         offset = code[:n] - low[:n]
         now = np.where(offset < upto_two, two, one)
         start = np.where(offset < upto_two, U(0), upto_two)
         size = np.where(offset < upto_two, upto_two, unit * middle)
         listed = np.flatnonzero(offset >= upto_one)
         share, begin = fine[listed], upto_one[listed]
-        found = id_at[np.minimum((offset[listed] - begin) // share, U(TOTAL - 1)).view(np.int64)]
-        now[listed] = found
-        start[listed] = begin + share * before[found]
-        size[listed] = share * shares[found]
+        shown = np.minimum((offset[listed] - begin) // share, U(order0.total - 1))
+        now[listed], before, own = order0.find(listed, shown)
+        start[listed] = begin + share * before
+        size[listed] = share * own
         low[:n] += start
         width[:n] = size
         _settle(low[:n], width[:n], shift)
         model.update(now)
+        order0.add(now)
         grid[t, :n] = now
     ids = grid.T.ravel()[:count]
     for k, expected in enumerate(index[:, 1].tolist()):

@@ -8,7 +8,6 @@ survives lost executors and any frame can be read alone.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from .subwords import encoder
 from .workers import import_on_workers, table, text_or_empty, tokenizer_path
 
 END_ID = 2
-FRAME_IDS = 4_000_000
+FRAME_IDS = 2_000_000
 ROWS = 1000
 FRAME = "part int, frame int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, ids binary"
 
