@@ -88,6 +88,8 @@ class Frequencies:
         # Share of all ids before each id.
         self.start = np.full(self.groups * FAN ** 2 + 1, TOTAL, dtype=np.int32)
         self.start[:len(shares)] = np.cumsum(shares) - shares
+        # The same for the groups of each level, with the end of the last.
+        self.bounds = [self.start[::FAN ** 2][None, :].copy(), self._bounds(self.start[::FAN]), self._bounds(self.start)]
         self.top = np.zeros((blocks, self.groups + 1), dtype=np.uint16)
         self.middle = np.zeros((blocks * self.groups, FAN + 1), dtype=np.uint16)
         self.single = np.zeros((blocks * self.groups * FAN, FAN + 1), dtype=np.uint16)
@@ -96,6 +98,10 @@ class Frequencies:
         self.after = np.triu(np.ones((FAN, FAN + 1), dtype=np.uint16), 1)
         self.after_top = np.triu(np.ones((self.groups, self.groups + 1), dtype=np.uint16), 1)
 
+    @staticmethod
+    def _bounds(start: np.ndarray) -> np.ndarray:
+        return np.concatenate([start[:-1].reshape(-1, FAN), start[FAN::FAN, None]], axis=1)
+
     def _places(self, ids: np.ndarray) -> tuple:
         top, middle = ids >> 10, (ids >> 5) & (FAN - 1)
         group = self.blocks[:len(ids)] * self.groups + top
@@ -113,23 +119,25 @@ class Frequencies:
 
     def find(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(id, share before, own share) of the id that holds a place, for the blocks ``rows``."""
-        each, wanted = np.arange(len(rows)), places.astype(np.int32)[:, None]
-        base, first, group = np.zeros((len(rows), 1), dtype=np.int32), np.zeros(len(rows), dtype=np.int64), rows
-        for counts, width, fan in ((self.top, FAN ** 2, self.groups), (self.middle, FAN, FAN), (self.single, 1, FAN)):
-            seen = counts[group] * np.int32(GAIN) + base
-            bounds = self.start[first[:, None] + np.arange(fan + 1) * width] + seen
-            chosen = (bounds <= wanted).sum(axis=1) - 1
+        each, wanted = self.blocks[:len(rows)], places.astype(np.int32)[:, None]
+        base, found, group = np.int32(0), np.zeros(len(rows), dtype=np.int64), rows
+        for counts, starts, fan in zip((self.top, self.middle, self.single), self.bounds, (self.groups, FAN, FAN)):
+            seen = np.multiply(counts.take(group, axis=0), GAIN, dtype=np.int32)
+            seen += base
+            bounds = starts.take(found, axis=0)
+            bounds += seen
+            chosen = (bounds[:, 1:] > wanted).argmax(axis=1)
             base = seen[each, chosen][:, None]
-            first = first + chosen * width
+            found = found * fan + chosen
             group = group * fan + chosen
         before = bounds[each, chosen]
-        return first, before.astype(U), (bounds[each, chosen + 1] - before).astype(U)
+        return found, before.astype(U), (bounds[each, chosen + 1] - before).astype(U)
 
     def add(self, ids: np.ndarray) -> None:
         top, group, middle, leaf, last = self._places(ids)
-        self.top[:len(ids)] += self.after_top[top]
-        self.middle[group] += self.after[middle]
-        self.single[leaf] += self.after[last]
+        self.top[:len(ids)] += self.after_top.take(top, axis=0)
+        self.middle[group] = self.middle.take(group, axis=0) + self.after.take(middle, axis=0)
+        self.single[leaf] = self.single.take(leaf, axis=0) + self.after.take(last, axis=0)
         self.total += GAIN
 
 
