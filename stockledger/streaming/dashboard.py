@@ -1,8 +1,9 @@
 """Dashboard figures kept current while ledger entries stream in.
 
-Per product, a stateful processor (``transformWithStateInPandas``) keeps the
-ledger-implied stock together with the product's price and minimum, which
-enter once as the initial state of the first run.  For every product whose
+A stateful processor (``transformWithStateInPandas``) keeps each product's
+ledger-implied stock together with its price and minimum, by shelves of
+neighbouring products; the catalogue enters once as the initial state of the
+first run.  For every product whose
 stock moves in a micro-batch it emits how the four figures move: units,
 value at catalogue price and the change in the low-stock count.  Ledger rows
 of products missing from the catalogue have no state and are ignored.
@@ -12,11 +13,12 @@ the batch id, together with a snapshot of the current figures.  A replayed
 batch appends an identical row again; readers keep one row per batch id, so
 nothing is ever deleted.  The current figures are the catalogue's base
 figures (every product at stock 0) plus all delta rows, and a trigger's work
-grows with the products it changed, not with the catalogue.
+grows with the shelves it changed, not with the catalogue.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -27,41 +29,42 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators.dashboard import MONEY_SUM, ledger_delta
-from ..session import ship_by_value
 from ..sources.tables import HISTORY
-from .adjustments import ROCKSDB_PROVIDER
+from .shelves import cards_of, keep_cards, on_shelves, prepare_state, whole
 
 CHANGE_SCHEMA = "product_id long, d_quantity long, d_value decimal(31,2), d_low long"
-STATE_SCHEMA = "stock long, price decimal(10,2), min_stock int"
+STATE_SCHEMA = "product array<long>, stock array<long>, price array<decimal(10,2)>, min_stock array<int>"
 
 
 class StockFigures(StatefulProcessor):
-    """Ledger stock per catalogue product, emitting figure changes."""
+    """Ledger stock of a shelf's catalogue products, emitting figure changes."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("stock", STATE_SCHEMA)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        minimum = None if pd.isna(row["min_stock"]) else int(row["min_stock"])
-        self.state.update((0, row["price"], minimum))
+        cards = cards_of(self.state)
+        for product, price, minimum in zip(whole(initialState["product_id"]), initialState["price"],
+                                           whole(initialState["min_stock"])):
+            cards.setdefault(product, [0, price, minimum])
+        keep_cards(self.state, cards)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        moved = 0
+        moves = Counter()
         for pdf in rows:
-            moved += int(pdf["delta"].sum())
-        if not self.state.exists() or moved == 0:
-            return
-        old, price, minimum = self.state.get()
-        new = old + moved
-        self.state.update((new, price, minimum))
-
-        def low(stock: int) -> int:
-            return 1 if minimum is not None and stock <= minimum else 0
-
-        value = (Decimal(moved) * price) if price is not None else None
-        yield pd.DataFrame({"product_id": [int(key[0])], "d_quantity": [moved], "d_value": [value],
-                            "d_low": [low(new) - low(old)]})
+            moves.update(pdf.groupby("product_id")["delta"].sum().to_dict())
+        cards = cards_of(self.state)
+        changes = []
+        for product, moved in moves.items():
+            if product not in cards or moved == 0:
+                continue
+            old, price, minimum = cards[product]
+            new = cards[product][0] = old + int(moved)
+            lower = 0 if minimum is None else int(new <= minimum) - int(old <= minimum)
+            changes.append((int(product), int(moved), None if price is None else Decimal(int(moved)) * price, lower))
+        if changes:
+            keep_cards(self.state, cards)
+            yield pd.DataFrame(changes, columns=["product_id", "d_quantity", "d_value", "d_low"])
 
     def close(self) -> None:
         pass
@@ -69,15 +72,12 @@ class StockFigures(StatefulProcessor):
 
 def stock_changes(ledger_stream: DataFrame, products: DataFrame) -> DataFrame:
     """Per micro-batch, how each moved catalogue product changes the figures."""
-    spark = ledger_stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     deltas = ledger_stream.select("product_id", ledger_delta(F.col("action"), F.col("quantity")).alias("delta"))
     seed = products.select(F.col("id").alias("product_id"), "price", "min_stock")
-    ship_by_value(__name__)
-    return deltas.groupBy("product_id").transformWithStateInPandas(
+    prepare_state(ledger_stream.sparkSession, __name__)
+    return on_shelves(deltas).groupBy("shelf").transformWithStateInPandas(
         statefulProcessor=StockFigures(), outputStructType=CHANGE_SCHEMA, outputMode="Append",
-        timeMode="None", initialState=seed.groupBy("product_id"))
+        timeMode="None", initialState=on_shelves(seed).groupBy("shelf"))
 
 
 def figure_deltas(changes: DataFrame) -> DataFrame:
