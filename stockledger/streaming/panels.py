@@ -1,8 +1,8 @@
 """The dashboard's two lists, kept current while ledger entries and products stream in.
 
-Per product, a stateful processor keeps the stock that the ledger implies and,
-once the product has arrived, its name, category and minimum.  Whenever either
-changes it emits what the change means for the product's category; a product
+A stateful processor keeps, by shelves of neighbouring products, the stock that
+the ledger implies for each and, once the product has arrived, its name,
+category and minimum.  Whenever either changes it emits what the change means for the product's category; a product
 that moves to another category is taken back from the old one.  Entries that
 come before their product are added up and count from its arrival on.
 
@@ -13,6 +13,7 @@ the low-stock list is its latest.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,11 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators.dashboard import ledger_delta
-from ..session import ship_by_value
 from ..sources.tables import HISTORY, PRODUCTS
-from .adjustments import ROCKSDB_PROVIDER
+from .shelves import cards_of, keep_cards, on_shelves, prepare_state, whole
 
-STATE_SCHEMA = "stock long, version long, known boolean, name string, category_id string, min_stock int"
+STATE_SCHEMA = ("product array<long>, stock array<long>, version array<long>, known array<boolean>, name array<string>, "
+                "category_id array<string>, min_stock array<int>")
 CHANGES = ("category_id string, products long, units long, product_id long, version long, name string, stock long, "
            "min_stock int")
 
@@ -36,38 +37,42 @@ def _text(value) -> str | None:
 
 
 class StockCard(StatefulProcessor):
-    """One product's stock and card, emitting what changes."""
+    """Stock and cards of a shelf's products, emitting what changes."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("card", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        moved, card = 0, None
+        moves, arrived = Counter(), {}
         for pdf in rows:
-            moved += int(pdf["delta"].sum())
-            arrived = pdf[pdf["is_product"]]
-            if len(arrived):
-                card = arrived.iloc[-1]
-        old = self.state.get() if self.state.exists() else (0, 0, False, None, None, None)
-        stock, version, known, name, category, minimum = old
-        if card is not None:
-            known, name, category = True, _text(card["name"]), _text(card["category_id"])
-            minimum = None if pd.isna(card["min_stock"]) else int(card["min_stock"])
-        new = (int(stock) + moved, int(version) + 1, known, name, category, minimum)
-        if (new[0], *new[2:]) == (old[0], *old[2:]):
-            return
-        self.state.update(new)
-        if not known:
-            return
-        line = (int(key[0]), new[1], name, new[0], minimum)
-        if old[2] and old[4] == category:
-            out = [(category, 0, moved, *line)]
-        else:
-            out = [(category, 1, new[0], *line)]
-            if old[2]:
-                out.append((old[4], -1, -int(stock), None, None, None, None, None))
-        frame = pd.DataFrame(out, columns=[c.split()[0] for c in CHANGES.split(", ")])
-        yield frame.astype({"product_id": "Int64", "version": "Int64", "stock": "Int64", "min_stock": "Int32"})
+            moves.update(pdf.groupby("product_id")["delta"].sum().to_dict())
+            new = pdf[pdf["is_product"]]
+            arrived.update(zip(whole(new["product_id"]), zip(map(_text, new["name"]), map(_text, new["category_id"]),
+                                                             whole(new["min_stock"]))))
+        cards = cards_of(self.state)
+        out = []
+        for product, moved in moves.items():
+            old = cards.get(product, [0, 0, False, None, None, None])
+            stock, version, was_known, *card = old
+            known, card = (True, [*arrived[product]]) if product in arrived else (was_known, card)
+            new = [stock + int(moved), version + 1, known, *card]
+            if (new[0], *new[2:]) == (old[0], *old[2:]):
+                continue
+            cards[product] = new
+            if not known:
+                continue
+            name, category, minimum = card
+            line = (int(product), new[1], name, new[0], minimum)
+            if was_known and old[4] == category:
+                out.append((category, 0, int(moved), *line))
+            else:
+                out.append((category, 1, new[0], *line))
+                if was_known:
+                    out.append((old[4], -1, -stock, None, None, None, None, None))
+        keep_cards(self.state, cards)
+        if out:
+            frame = pd.DataFrame(out, columns=[c.split()[0] for c in CHANGES.split(", ")])
+            yield frame.astype({"product_id": "Int64", "version": "Int64", "stock": "Int64", "min_stock": "Int32"})
 
     def close(self) -> None:
         pass
@@ -76,9 +81,6 @@ class StockCard(StatefulProcessor):
 def start_panel_stream(spark: SparkSession, ledger_path: str, products_path: str, out_path: str, checkpoint_path: str,
                        available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Start following both feeds; each start goes on where the last one stopped."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
     def feed(path: str, schema) -> DataFrame:
         reader = spark.readStream.schema(schema)
         return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(path)
@@ -87,8 +89,8 @@ def start_panel_stream(spark: SparkSession, ledger_path: str, products_path: str
                                               F.lit(False).alias("is_product"))
     cards = feed(products_path, PRODUCTS).select(F.col("id").alias("product_id"), F.lit(0).cast("bigint").alias("delta"),
                                                  F.lit(True).alias("is_product"), "name", "category_id", "min_stock")
-    ship_by_value(__name__)
-    changes = moves.unionByName(cards, allowMissingColumns=True).groupBy("product_id").transformWithStateInPandas(
+    prepare_state(spark, __name__)
+    changes = on_shelves(moves.unionByName(cards, allowMissingColumns=True)).groupBy("shelf").transformWithStateInPandas(
         statefulProcessor=StockCard(), outputStructType=CHANGES, outputMode="Append", timeMode="None")
     writer = (changes.writeStream.format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint_path))

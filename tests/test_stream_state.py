@@ -8,7 +8,7 @@ import decimal
 import pytest
 
 from stockledger.sources.tables import ADJUSTMENTS, HISTORY, PRODUCTS
-from stockledger.streaming import dashboard
+from stockledger.streaming import dashboard, panels
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 MANY = 2000
@@ -39,3 +39,11 @@ def test_dashboard(spark, feeds):
     query = dashboard.start_dashboard_stream(spark, paths["history"], products, f"{out}/out", f"{out}/checkpoint")
     assert keys_held(query) < MANY / 100
     assert tuple(dashboard.read_figures(spark, products, f"{out}/out").first()) == (MANY, 4 * MANY, 8 * MANY, 0)
+
+
+def test_panels(spark, feeds):
+    _, _, paths, out = feeds
+    query = panels.start_panel_stream(spark, paths["history"], paths["products"], f"{out}/out", f"{out}/checkpoint")
+    assert keys_held(query) < MANY / 100
+    changes = spark.read.schema(panels.CHANGES).parquet(f"{out}/out")
+    assert changes.selectExpr("sum(products)", "sum(units)").first() == (MANY, 4 * MANY)
