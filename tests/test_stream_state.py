@@ -8,7 +8,7 @@ import decimal
 import pytest
 
 from stockledger.sources.tables import ADJUSTMENTS, HISTORY, PRODUCTS
-from stockledger.streaming import dashboard, panels
+from stockledger.streaming import adjustments, dashboard, panels
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 MANY = 2000
@@ -34,6 +34,14 @@ def keys_held(query) -> int:
     return max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"])
 
 
+def test_requests(spark, feeds):
+    products, _, paths, out = feeds
+    query = adjustments.start_adjustment_stream(spark, paths["requests"], products, f"{out}/out", f"{out}/checkpoint")
+    assert keys_held(query) < MANY / 100
+    verdicts = adjustments.read_verdicts(spark, f"{out}/out")
+    assert verdicts.filter("accepted AND balance_after = 6").count() == verdicts.count() == MANY
+
+
 def test_dashboard(spark, feeds):
     products, _, paths, out = feeds
     query = dashboard.start_dashboard_stream(spark, paths["history"], products, f"{out}/out", f"{out}/checkpoint")
