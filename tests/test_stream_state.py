@@ -8,7 +8,7 @@ import decimal
 import pytest
 
 from stockledger.sources.tables import ADJUSTMENTS, HISTORY, PRODUCTS
-from stockledger.streaming import adjustments, dashboard, panels
+from stockledger.streaming import adjustments, dashboard, live_ledger, panels
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 MANY = 2000
@@ -49,6 +49,14 @@ def test_dashboard(spark, feeds):
     assert tuple(dashboard.read_figures(spark, products, f"{out}/out").first()) == (MANY, 4 * MANY, 8 * MANY, 0)
 
 
+def test_live_ledger(spark, feeds):
+    _, history, paths, out = feeds
+    query = live_ledger.start_ledger_stream(spark, paths["requests"], paths["products"], history, f"{out}/out",
+                                            f"{out}/checkpoint")
+    assert keys_held(query) < MANY / 100
+    assert live_ledger.appended_entries(spark, f"{out}/out").count() == MANY
+
+
 def test_panels(spark, feeds):
     _, _, paths, out = feeds
     query = panels.start_panel_stream(spark, paths["history"], paths["products"], f"{out}/out", f"{out}/checkpoint")
