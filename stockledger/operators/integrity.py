@@ -6,6 +6,8 @@ and uniqueness is a partial aggregation on the key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,11 +116,21 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     Rows are then searched for the missing values only: a bitmap of their
     hashes drops nearly all other rows before the join that finds the orphans,
     so a ledger without many broken references is read but not shuffled.
+    Referenced products are too many to gather first, so their ids are compared
+    row by row.
     """
     refs = None
+    by_row = []
     by_child: dict[str, list[tuple[str, str, str, str]]] = {}
     for child, column, child_key, parent, parent_col in FOREIGN_KEYS:
-        by_child.setdefault(child, []).append((column, child_key, parent, parent_col))
+        if parent == "products":
+            known = tables[parent].select(F.col(parent_col).alias("_known"))
+            rows = tables[child].select(F.col(child_key).alias("_key"), F.col(column).alias("_value")).filter("_value IS NOT NULL")
+            by_row.append(rows.join(known, F.col("_value") == F.col("_known"), "left_anti").select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                F.col("_key").cast("string").alias("child_key"), F.col("_value").cast("string").alias("missing_value")))
+        else:
+            by_child.setdefault(child, []).append((column, child_key, parent, parent_col))
     for child, keys in by_child.items():
         entries = [F.struct(F.lit(column).alias("child_column"), F.col(child_key).cast("string").alias("child_key"),
                             F.lit(parent).alias("parent_table"), F.col(column).cast("string").alias("value"))
@@ -127,7 +139,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
                 .select(F.lit(child).alias("child_table"), "r.*").filter(F.col("value").isNotNull()))
         refs = part if refs is None else refs.unionByName(part)
     parents = None
-    for parent, parent_col in sorted({(p, c) for _, _, _, p, c in FOREIGN_KEYS}):
+    for parent, parent_col in sorted({(p, c) for keys in by_child.values() for _, _, p, c in keys}):
         part = tables[parent].select(F.lit(parent).alias("parent_table"),
                                      F.col(parent_col).cast("string").alias("value")).filter(F.col("value").isNotNull())
         parents = part if parents is None else parents.unionByName(part)
@@ -138,7 +150,8 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     octet = F.conv(F.hex(F.substring(marks, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     marked = F.getbit(octet, (bit % 8).cast("int")) == 1
     orphans = refs.filter(marked).join(parents, reference, "left_anti")
-    return orphans.select("child_table", "child_column", "child_key", F.col("value").alias("missing_value"))
+    orphans = orphans.select("child_table", "child_column", "child_key", F.col("value").alias("missing_value"))
+    return reduce(DataFrame.unionByName, by_row, orphans)
 
 
 ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
