@@ -50,4 +50,4 @@ def test_orphans(tables):
     orphans = integrity.orphan_references(tables)
     rows, _ = run(orphans)
     assert [tuple(r) for r in rows] == [("history", "product_id", "3", "9"), ("history", "user_id", "4", "gone")]
-    assert "ShuffledHashJoin [_value" in orphans._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [product_id" in orphans._jdf.queryExecution().executedPlan().toString()
