@@ -256,6 +256,16 @@ def test_context_is_learnt_from_all_texts(spark):
     assert likely.sum() > unlikely.sum() + 1
 
 
+def test_a_place_weighs_few_of_the_classes():
+    model = scoring.AttentionModel(np.arange(1 << 16)[::-1])
+    wanted = np.arange(512)
+    weighed = sum(len(wanted[some]) * weights.shape[1] for some, weights, _ in model._choices(wanted))
+    assert weighed < 512 * 512 / 3
+    ids = np.arange(600)  # made-up text of every class
+    chances = [model.score(np.append(ids[:5], i), np.array([6]))[0][-1] for i in ids[:510]]
+    assert 0.9 < (10.0 ** np.array(chances)).sum() <= 1.0001
+
+
 def test_the_views_are_weighed_by_their_fit():
     good, bad = np.full(50, -1.0), np.full(50, -4.0)
     assert scoring.fitted_share(bad, good) < 0.05 < 0.95 < scoring.fitted_share(good, bad)
