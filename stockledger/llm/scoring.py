@@ -9,9 +9,9 @@ which the model deals out by spelling, and a spelling's chance is that of its
 ids times that of a word with so many groups of letters, digits or signs.
 (Words that differ only in the case of letters beyond A to Z share their ids.)
 
-The attention model takes its first steps on a few texts, so that all tasks
-start alike.  Each task then goes on with all its training texts, and the mean
-of the tasks' weights is the model.
+Each task starts from the same untrained attention model and learns from all its
+training texts; the mean of the tasks' weights is the model.  On the way every
+word is guessed before it is learnt, which weighs the two views.
 
 Words are counted over all training documents.  Those that make up at least a
 millionth of the training words, a million at most, go to every task; the
@@ -30,17 +30,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .attention import IDS, AttentionModel
-from .subwords import encoder
+from .attention import IDS, STEPS, AttentionModel
+from .subwords import Ragged, encoder
 from .workers import import_on_workers, table, text_or_empty, tokenizer_path, written
 
-FIRST_TEXTS = 800  # half for the attention model's first steps, before it learns from all, half to weigh the views
 MOST_COMMON = 1_000_000
-FIRST_CHARS = 20_000  # a longer text is not among the first ones, which the driver holds
 SMOOTHING = 0.1
 HELD_WORDS = 500_000  # distinct words a task counts before it passes them on
 END = 1  # stands for a text's end among the word hashes
 ROWS = 1000
+GAPS = np.arange(-20, 20, 0.05)  # how much likelier (log10) a word is by its context than by its count
 PARTS = ("row bigint, n_words bigint, n_known bigint, base double, score double, "
          "rare_words array<bigint>, rare_scores array<float>")
 
@@ -82,48 +81,54 @@ def _counter(path: str):
     return run
 
 
-def _learner(path: str, model: AttentionModel):
-    """The model's weights after all texts of a task, and how many ids these have."""
+def _learner(path: str, model: AttentionModel, known: np.ndarray, counts: np.ndarray, whole: float, last: float):
+    """By place: the weights after all texts of a task, times their length; that length; its words by gap."""
+    def gaps(texts: pa.Array, guess_ids) -> np.ndarray:
+        coded, bounds, ids = encoder(path).encode_words(texts)
+        by_id, _ = guess_ids(ids.flat, np.diff(np.concatenate([[0], ids.ends])[bounds]))
+        common, count = _common_counts(word_hashes(coded.dictionary), known, counts)
+        index = coded.indices.to_numpy(zero_copy_only=False)
+        used = (common & (pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) > 0))[index]
+        # Each word is counted without itself.
+        gap = _by_word(path, ids, by_id, last)[used] - np.log10((count[index][used] - 1 + SMOOTHING) / whole)
+        return np.bincount(np.searchsorted(GAPS[1:], gap), minlength=len(GAPS))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
+        seen, early, words = 0, [], np.zeros(len(GAPS))
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                ids = encoder(path).encode(batch.column(0).slice(at, ROWS))
-                model.go_on(ids.flat, ids.lengths)
-                seen += len(ids.flat) + len(ids.lengths)
+                texts = batch.column(0).slice(at, ROWS).cast(pa.large_string())
+                unready = model.steps < STEPS
+                found = gaps(texts, model.go_on)
+                seen += pc.sum(pc.binary_length(texts)).as_py() or 0
+                if unready:
+                    early.append(texts)
+                else:
+                    words += found
         if seen:
-            flat = np.concatenate([w.ravel() for w in model.weights.values()])
-            yield pa.RecordBatch.from_arrays([pa.array([flat]), pa.array([seen])], names=["weights", "seen"])
+            texts = pa.concat_arrays(early)
+            ids = encoder(path).encode(texts)
+            model.begin(ids.flat, ids.lengths)  # a task with few texts repeats them
+            words += gaps(texts, model.score)  # the guesses of an untrained model say nothing
+            values = np.concatenate([*(w.ravel() * float(seen) for w in model.weights.values()), [seen], words])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
 
     return run
 
 
-def learn_context(training: DataFrame, first: list[str], path: str, id_counts: np.ndarray) -> AttentionModel:
-    """The attention model, learnt from all texts after its steps on the first ones."""
+def learn_context(training: DataFrame, path: str, id_counts: np.ndarray, known: np.ndarray, counts: np.ndarray,
+                  whole: float, last: float) -> tuple[AttentionModel, np.ndarray]:
+    """The attention model learnt from all texts, and how many of their known words have each of ``GAPS``."""
     model = AttentionModel(id_counts)
-    if not first:
-        return model
-    ids = encoder(path).encode(pa.array(first, pa.large_string()))
-    model.begin(ids.flat, ids.lengths)
-    learnt = training.mapInArrow(_learner(path, model), "weights array<float>, seen bigint")
-    mean = (learnt.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
-            .agg((F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight")).toPandas()
-            .sort_values("place")["weight"].to_numpy(dtype=np.float32))
-    ends = np.cumsum([w.size for w in model.weights.values()])
-    for (name, old), part in zip(model.weights.items(), np.split(mean, ends[:-1])):
-        model.weights[name] = part.reshape(old.shape)
+    learnt = training.mapInArrow(_learner(path, model, known, counts, whole, last), "place bigint, value double")
+    sums = learnt.groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+    if not len(sums):
+        return model, np.zeros(len(GAPS))
+    *parts, seen, words = np.split(sums, np.cumsum([*(w.size for w in model.weights.values()), 1]))
+    for (name, old), part in zip(model.weights.items(), parts):
+        model.weights[name] = (part / seen).reshape(old.shape).astype(np.float32)
     model.moments = {}  # only training needs them
-    return model
-
-
-def _first_texts(training: DataFrame) -> list[str]:
-    """The distinct texts of the lowest hashes; only hashes are compared, and only the chosen texts leave their tasks."""
-    hashed = training.filter(F.length("text") <= FIRST_CHARS).select("text", F.xxhash64("text").alias("hash"))
-    lowest = hashed.select("hash").distinct().orderBy("hash").limit(FIRST_TEXTS).toPandas()["hash"]
-    if lowest.empty:
-        return []
-    chosen = hashed.filter(F.col("hash") <= int(lowest.max())).groupBy("hash").agg(F.min("text").alias("text"))
-    return chosen.toPandas().sort_values("hash")["text"].tolist()
+    return model, words
 
 
 def last_group(path: str, id_counts: np.ndarray, words: int) -> float:
@@ -133,14 +138,19 @@ def last_group(path: str, id_counts: np.ndarray, words: int) -> float:
     return min(max(words, 1) / max(groups, 1), 1 - 1e-6)
 
 
+def _by_word(path: str, ids: Ragged, by_id: np.ndarray, last: float) -> np.ndarray:
+    """log10 of each word's chance from those of its ids."""
+    # Every group closes with an id of its own kind, so spellings of equally many groups add up to at most 1.
+    by_id = by_id + np.where(encoder(path).closes[ids.flat], np.log10(1 - last), 0)
+    upto = np.concatenate([[0.0], np.cumsum(by_id, dtype=np.float64)])
+    return upto[ids.ends] - upto[ids.starts] + np.log10(last / (1 - last))
+
+
 def _by_context(path: str, model: AttentionModel, texts: pa.Array, last: float):
     """(words, where each text's begin, log10 of the attention model's chance for each word, for each text's end)."""
     coded, bounds, ids = encoder(path).encode_words(texts)
     by_id, at_end = model.score(ids.flat, np.diff(np.concatenate([[0], ids.ends])[bounds]))
-    # Every group closes with an id of its own kind, so spellings of equally many groups add up to at most 1.
-    by_id = by_id + np.where(encoder(path).closes[ids.flat], np.log10(1 - last), 0)
-    upto = np.concatenate([[0.0], np.cumsum(by_id, dtype=np.float64)])
-    return coded, bounds, upto[ids.ends] - upto[ids.starts] + np.log10(last / (1 - last)), at_end
+    return coded, bounds, _by_word(path, ids, by_id, last), at_end
 
 
 def _common_counts(hashes: np.ndarray, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,22 +160,16 @@ def _common_counts(hashes: np.ndarray, known: np.ndarray, counts: np.ndarray) ->
     return common, np.where(common, counts[place], 0)
 
 
-def _share(texts: list[str], path: str, model: AttentionModel, known: np.ndarray, counts: np.ndarray,
-           whole: float, last: float) -> float:
-    """Weight of the counts fitted on training texts, each word counted without itself."""
-    coded, _, guess, _ = _by_context(path, model, pc.ascii_trim_whitespace(pa.array(texts, pa.large_string())), last)
-    common, count = _common_counts(word_hashes(coded.dictionary), known, counts)
-    index = coded.indices.to_numpy(zero_copy_only=False)
-    used = (common & (pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) > 0))[index]
-    return fitted_share(np.log10((count[index][used] - 1 + SMOOTHING) / whole), guess[used])
-
+def fitted_share(by_count: np.ndarray, guess: np.ndarray, words: np.ndarray | None = None) -> float:
+    """Weight of the counts that makes words of these log10 chances likeliest in the mixture.
 
-def fitted_share(by_count: np.ndarray, guess: np.ndarray) -> float:
-    """Weight of the counts that makes words of these log10 chances likeliest in the mixture."""
+    ``words`` says how many words have each pair of chances, one by default.
+    """
     share = 0.5
-    for _ in range(50):
+    words = np.ones(len(guess)) if words is None else words
+    for _ in range(50 if words.any() else 0):
         by_model = (1 - share) * 10.0 ** (guess - by_count)
-        share = float(np.clip((share / (share + by_model)).mean(), 0.01, 0.99)) if len(guess) else share
+        share = float(np.clip(np.average(share / (share + by_model), weights=words), 0.01, 0.99))
     return share
 
 
@@ -230,12 +234,11 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_file: str) -> DataFram
         common = pd.DataFrame({"word": [END], "n": [0]})
     common = common.sort_values("word")
     by_id = tallies.filter("is_id").toPandas()
-    first = _first_texts(training)
     id_counts = np.bincount(by_id["word"], by_id["n"], IDS)
-    model = learn_context(training, first[::2], tokenizer_file, id_counts)
     texts = int(common.loc[common["word"] == END, "n"].sum())
     known = common["word"].to_numpy(), common["n"].to_numpy(), whole, last_group(tokenizer_file, id_counts, tokens - texts)
-    count_share = _share(first[1::2], tokenizer_file, model, *known)
+    model, words = learn_context(training, tokenizer_file, id_counts, *known)
+    count_share = fitted_share(np.zeros(len(GAPS)), GAPS, words)
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = written(rows.mapInArrow(
         _scorer(tokenizer_file, model, *known, count_share),

@@ -245,13 +245,15 @@ def test_chances_of_all_words_add_up_to_at_most_one(spark):
 
 
 def test_context_is_learnt_from_all_texts(spark):
-    # Invented texts: the first says nothing of what follows "left" and "right", all others do.
+    # Invented texts.
     path = tokenizer_path()
     texts = [f"{a} {b} " * 400 for _ in range(300) for a, b in (("left", "cat"), ("right", "oven"))]
     training = spark.createDataFrame([(t,) for t in texts], "text string")
     ids = encoder(path).encode(pa.array(["left cat right oven", "left cat " * 20, "left oven " * 20]))
-    model = scoring.learn_context(training, ["left cat left oven right oven right cat " * 20], path,
-                                  np.bincount(ids.flat, minlength=1 << 16))
+    known = np.sort(scoring.word_hashes(pa.array(["left", "right", "cat", "oven"])))
+    model, words = scoring.learn_context(training, path, np.bincount(ids.flat, minlength=1 << 16), known,
+                                         np.full(4, 120_000), 480_000.0, 0.9)
+    assert words.sum() == 2 * 400 * len(texts)  # every word helps to weigh the views
     _, likely, unlikely = np.split(model.score(ids.flat, ids.lengths)[0], ids.ends[:-1])
     assert likely.sum() > unlikely.sum() + 1
 
