@@ -2,7 +2,7 @@
 
 Spark calls a stateful processor once per key and fetches and stores each
 key's state on its own, which costs far more than a product's few numbers.
-Products of neighbouring ids therefore share a key: a shelf holds at most 512,
+Products of neighbouring ids therefore share a key: a shelf holds at most 4096,
 so its state stays small and the number of shelves grows with the catalogue.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming.stateful_processor import ValueState
 
 from ..session import ship_by_value
 
-SHELF_BITS = 9
+SHELF_BITS = 12
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pandas as pd
 import pytest
 
 from stockledger.sources.tables import ADJUSTMENTS, HISTORY, PRODUCTS
@@ -63,3 +64,42 @@ def test_panels(spark, feeds):
     assert keys_held(query) < MANY / 100
     changes = spark.read.schema(panels.CHANGES).parquet(f"{out}/out")
     assert changes.selectExpr("sum(products)", "sum(units)").first() == (MANY, 4 * MANY)
+
+
+class HeldState:
+    """A state store for one shelf that shows what was put into it."""
+
+    def __init__(self):
+        self.value, self.values = None, []
+
+    def exists(self):
+        return self.value is not None or bool(self.values)
+
+    def get(self):
+        return iter(self.values) if self.value is None else self.value
+
+    def update(self, value):
+        self.value = value
+
+    def appendValue(self, value):
+        self.values.append(value)
+
+    def appendList(self, values):
+        self.values.extend(values)
+
+    def clear(self):
+        self.values = []
+
+
+def test_requests_wait_as_one_value():
+    """Made-up requests for a product that arrives later."""
+    guard = live_ledger.LiveGuard()
+    guard.guard, guard.waiting = HeldState(), HeldState()
+    requests = pd.DataFrame([(seq, 1, "u", "stock_in", 1, None, "Dock", decimal.Decimal("2.50") if seq % 2 else None, None, 5, False)
+                             for seq in range(100)], columns=list(live_ledger.WAITING)).assign(is_product=False)
+    assert not list(guard.handleInputRows((0,), iter([requests]), None))
+    assert len(guard.waiting.values) == 1
+    arrived = pd.DataFrame({"product_id": [1], "quantity": [5], "price_per_unit": [decimal.Decimal(3)], "is_product": [True]})
+    [verdicts] = guard.handleInputRows((0,), iter([arrived.reindex(columns=requests.columns)]), None)
+    assert verdicts["balance_after"].tolist() == list(range(6, 106)) and not guard.waiting.exists()
+    assert verdicts["price_per_unit"].tolist() == [decimal.Decimal(3), decimal.Decimal("2.50")] * 50
