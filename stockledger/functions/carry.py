@@ -16,17 +16,32 @@ from ..session import scratch_dir
 
 DAY_MICROS = 86_400_000_000
 UNDATED_SPAN = 1_000_000
+ROWS_A_TASK = 250_000
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks keep each one's share of ``rows`` small enough to sort; None if the session's number does.
+
+    Rows are counted at once, which is quick for a stored table.
+    """
+    tasks = -(-rows.count() // ROWS_A_TASK)
+    return tasks if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def with_running_sums(rows: DataFrame, keys: Sequence[str], span: Sequence[Column], order: Sequence[Column],
-                      sums: dict[str, Column]) -> DataFrame:
+                      sums: dict[str, Column], tasks: int | None = None) -> DataFrame:
     """Add, for each of ``sums``, its total over the key's rows up to and including each row.
 
     ``span`` must rise with ``order``; it is what rows of one task share.
+    Rows are dealt to ``tasks`` tasks (:func:`tasks_for`), or as the session deals them.
     """
     parts = [f"_span{i}" for i in range(len(span))]
     held = rows.withColumns({**dict(zip(parts, span)), **{f"_v_{n}": v for n, v in sums.items()}})
+    if tasks:
+        held = held.repartition(tasks, *keys, *parts)
     totals = held.groupBy(*keys, *parts).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    if tasks:
+        totals = totals.repartition(tasks, *keys)
     before = Window.partitionBy(*keys).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *parts, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
     upto = Window.partitionBy(*keys, *parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.carry import by_day, with_running_sums
+from ..functions.carry import by_day, tasks_for, with_running_sums
 from .dashboard import ledger_delta
 from .fold import MAX_STOCK
 
@@ -67,19 +67,23 @@ def low_stock_periods(history: DataFrame, products: DataFrame) -> DataFrame:
     An entry begins a period if the level before it was above the minimum or
     there was none.  Numbering the beginnings puts each entry into the period
     that began last, and the first entry back above the minimum ends it.
+    A larger ledger is dealt to more tasks, so that none has more to sort.
     """
+    tasks = tasks_for(history)
     time = ["created_at", "id"]
     spans, order = by_day(F.col("created_at"), F.col("id")), [F.col("created_at").asc_nulls_first(), F.col("id").asc()]
     minimum = products.select(F.col("id").alias("product_id"), "min_stock")
     levels = with_running_sums(
         history.select("id", "product_id", "created_at", ledger_delta(F.col("action"), F.col("quantity")).alias("delta")),
-        ["product_id"], spans, order, {"stock": F.col("delta"), "entries": F.lit(1)}).join(minimum, "product_id")
+        ["product_id"], spans, order, {"stock": F.col("delta"), "entries": F.lit(1)}, tasks).join(minimum, "product_id")
     low = F.col("stock") <= F.col("min_stock")
     begins = low & ((F.col("entries") == 1) | (F.col("stock") - F.col("delta") > F.col("min_stock")))
     numbered = with_running_sums(levels.withColumns({"low": low, "begins": begins}), ["product_id"], spans, order,
-                                 {"period": F.col("begins").cast("int")})
+                                 {"period": F.col("begins").cast("int")}, tasks).filter("period > 0")
+    if tasks:
+        numbered = numbered.repartition(tasks, "product_id", "period")
     entry = F.struct(*time)
-    periods = numbered.filter("period > 0").groupBy("product_id", "period").agg(
+    periods = numbered.groupBy("product_id", "period").agg(
         F.min(F.when(F.col("low"), entry)).alias("first"), F.min(F.when(~F.col("low"), entry)).alias("after"),
         F.min(F.when(F.col("low"), F.col("stock"))).alias("lowest"))
     return periods.select("product_id", F.col("first.id").alias("from_id"), F.col("first.created_at").alias("started_at"),

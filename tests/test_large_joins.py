@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stockledger.functions import carry
 from stockledger.operators import integrity, ledger, moments
 from stockledger.sources.tables import DIMENSION, HISTORY, PRODUCTS, USER_ROLES, USERS
 
@@ -46,6 +47,18 @@ def test_low_stock_periods(tables):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_low_stock_periods_of_a_larger_ledger(spark, monkeypatch):
+    """Made-up entries: a larger ledger is dealt to more tasks, with the same periods."""
+    products = spark.createDataFrame([(1, 5), (2, 0)], "id long, min_stock int")
+    history = spark.createDataFrame([(i, 1 + i % 2, "stock_out" if i % 5 > 2 else "stock_in", i % 7, None) for i in range(60)],
+                                    "id long, product_id long, action string, quantity int, created_at timestamp")
+    few, _ = run(moments.low_stock_periods(history, products))
+    monkeypatch.setattr(carry, "ROWS_A_TASK", 1)
+    many, plan = run(moments.low_stock_periods(history, products))
+    assert few == many and len(few) > 1
+    assert "60), REPARTITION_BY_NUM" in plan
+
+
 def test_orphans(tables):
     orphans = integrity.orphan_references(tables)
     rows, _ = run(orphans)
