@@ -62,13 +62,12 @@ FROM history h LEFT JOIN products p ON p.id = h.product_id
 
 
 def history_enriched(history: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Entries of existing products with product name, category id and category name."""
-    prods = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                            "category_id")
-    cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    """Entries of existing products with product name, category id and category name.
+
+    The catalogue gets its category names first, so that the wide ledger is joined, and shuffled, only once.
+    """
     return (history.select(*HISTORY_COLUMNS)
-            .join(prods, "product_id", "inner")
-            .join(cats, "category_id", "left")
+            .join(_catalogue_names(products, categories), "product_id", "inner")
             .select(*HISTORY_COLUMNS, "product_name", "category_id", "category_name"))
 
 

@@ -41,6 +41,12 @@ def test_enriched(tables):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_enriched_joins_the_ledger_once(tables):
+    categories = tables["users"].sparkSession.createDataFrame([("a", "u", "Tools", None)], DIMENSION)
+    _, plan = run(ledger.history_enriched(tables["history"], tables["products"], categories))
+    assert plan.index("ShuffledHashJoin [product_id") < plan.index("ShuffledHashJoin [category_id")
+
+
 def test_low_stock_periods(tables):
     rows, plan = run(moments.low_stock_periods(tables["history"], tables["products"]))
     assert [(r.product_id, r.from_id, r.to_id, r.lowest) for r in rows] == [(1, 1, 4, 4)]
