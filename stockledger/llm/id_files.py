@@ -22,7 +22,7 @@ from .subwords import encoder
 from .workers import import_on_workers, table, text_or_empty, tokenizer_path
 
 END_ID = 2
-FRAME_IDS = 2_000_000
+FRAME_IDS = 5_000_000  # the more blocks are coded side by side, the less an id takes
 ROWS = 1000
 FRAME = "part int, frame int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, ids binary"
 

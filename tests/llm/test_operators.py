@@ -66,6 +66,20 @@ def test_codec_round_trip_and_damage(ids):
             id_codec.decode(frame[:-40] + bytes(40))
 
 
+def test_an_id_gets_shorter_once_its_block_has_shown_it():
+    # Invented ids: each block draws from 200 of 20,000, without any order that a context could learn.
+    rng = np.random.default_rng(1)
+    few = [rng.choice(rng.integers(0, 20_000, 200), id_codec.BLOCK) for _ in range(100)]
+    together, mixed = np.concatenate(few), rng.permutation(np.concatenate(few))
+    assert len(id_codec.encode(together)) < 0.8 * len(id_codec.encode(mixed))
+
+
+def test_frequencies_are_sorted_a_few_times_a_block():
+    parts = id_codec.stretches(id_codec.BLOCK)
+    assert [begin for begin, _ in parts] == [0, *(end for _, end in parts[:-1])] and parts[-1][1] == id_codec.BLOCK
+    assert sum(id_codec.LISTED + begin for begin, _ in parts) < 15 * id_codec.BLOCK  # places sorted for each id
+
+
 def test_mix_meets_targets_within_three_copies(odd_docs):
     rows = mixing.mix(odd_docs, mixing.words_in()).collect()
     assert len(rows) == odd_docs.count()
